@@ -1,7 +1,7 @@
 """Aggregates with the null and rounding behaviour the reports need.
 
 Money is priced per plan line in double precision and then converted to a
-``DECIMAL(38, 10)`` before it is summed. Decimal sums are exact, so a
+``DECIMAL(28, 10)`` before it is summed. Decimal sums are exact, so a
 supplier's weekly spend does not depend on how rows are spread over
 partitions or in which order tasks finish, and the result is converted back
 to double only once, at the end.
@@ -10,7 +10,7 @@ to double only once, at the end.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,10)"
+MONEY = "decimal(28,10)"
 
 
 def _col(c: str | Column) -> Column:

@@ -187,7 +187,7 @@ def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) ->
     d = delivery.select(
         F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"),
         F.col("week_year").alias("_d_wy"), F.col("week").alias("_d_w"),
-        "billable_impressions", "impressions", "video_completions", F.lit(True).alias("matched"),
+        "billable_impressions", "impressions", "video_completions", "in_adserver", F.lit(True).alias("matched"),
     )
     code_cond = grid["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else grid["code"] == d["_d_code"]
     cond = (grid["advertiser"] == d["_d_adv"]) & code_cond & (grid["week_year"] == d["_d_wy"]) & (grid["week"] == d["_d_w"])
@@ -196,10 +196,11 @@ def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) ->
     priced = (
         joined.withColumns(_metrics(profile, matched))
         .withColumn("matched", matched)
+        .withColumn("ad_row", F.coalesce(F.col("in_adserver"), F.lit(False)))
         .withColumn("price", price(profile.rules))
     )
     priced = priced.withColumn("status", price_status(profile.rules))
-    return priced.drop("_d_adv", "_d_code", "_d_wy", "_d_w", "billable_impressions", "video_completions")
+    return priced.drop("_d_adv", "_d_code", "_d_wy", "_d_w", "billable_impressions", "video_completions", "in_adserver")
 
 
 def supplier_spend_from_grid(grid: DataFrame, profile: Profile) -> DataFrame:
@@ -213,14 +214,18 @@ def supplier_spend_from_grid(grid: DataFrame, profile: Profile) -> DataFrame:
     return _finish(agg, profile)
 
 
-def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile) -> DataFrame:
-    """Supplier-week spend without building the line x week grid."""
+def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile, by: str = "supplier") -> DataFrame:
+    """Supplier-week spend without building the line x week grid.
+
+    ``by`` names the plan column the lines are grouped on (the supplier for
+    spend reports; the cost method for a method breakdown).
+    """
     rules = profile.rules
     scoped = scoped_lines(lines, profile)
     with_idle = scoped.withColumns(_idle_metrics(profile)).withColumn("_idle", price(rules)).drop(*METRICS)
 
     idle = F.col("_idle")
-    idle_stats = with_idle.groupBy("advertiser", "supplier").agg(
+    idle_stats = with_idle.groupBy("advertiser", by).agg(
         F.sum(_nz_money(idle)).alias("_v"),
         F.sum(idle.isNull().cast("int")).alias("_nulls"),
         F.sum(idle.isNotNull().cast("int")).alias("_vals"),
@@ -232,25 +237,26 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile)
         F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"), *WEEK,
         "billable_impressions", F.col("impressions").alias("_d_impr"), "video_completions",
     ).withColumnRenamed("_d_impr", "impressions")
-    lines_side = with_idle.select("advertiser", "supplier", "code", "cost_method", "rate", "total_planned_cost",
-                                  "flight_week_diff", "weekly_planned_cost", "_idle")
+    line_cols = ["advertiser", "supplier", by, "code", "cost_method", "rate", "total_planned_cost",
+                 "flight_week_diff", "weekly_planned_cost", "_idle"]
+    lines_side = with_idle.select(*dict.fromkeys(line_cols))
     code_cond = lines_side["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else lines_side["code"] == d["_d_code"]
     delivered = lines_side.join(d, (lines_side["advertiser"] == d["_d_adv"]) & code_cond, "inner")
     priced = delivered.withColumns(_metrics(profile, None)).withColumn("price", price(rules))
     p = F.col("price")
     deltas = priced.select(
-        "advertiser", "supplier", *WEEK,
-        (_nz_money(p) - _nz_money(idle)).cast("decimal(38,10)").alias("_v"),
+        "advertiser", by, *WEEK,
+        (_nz_money(p) - _nz_money(idle)).alias("_v"),
         (p.isNull().cast("int") - idle.isNull().cast("int")).alias("_nulls"),
         (p.isNotNull().cast("int") - idle.isNotNull().cast("int")).alias("_vals"),
         F.lit(1).alias("_matched"),
     )
-    combined = skeleton.select("advertiser", "supplier", *WEEK, "_v", "_nulls", "_vals", "_matched").unionByName(deltas)
-    agg = combined.groupBy("advertiser", "supplier", *WEEK).agg(
+    combined = skeleton.select("advertiser", by, *WEEK, "_v", "_nulls", "_vals", "_matched").unionByName(deltas)
+    agg = combined.groupBy("advertiser", by, *WEEK).agg(
         F.sum("_v").alias("_v"), F.sum("_nulls").alias("_nulls"), F.sum("_vals").alias("_vals"),
         F.max("_matched").alias("_matched"),
     )
-    return _finish(agg, profile, has_vals=True)
+    return agg if by != "supplier" else _finish(agg, profile, has_vals=True)
 
 
 def _nz_money(c: Column) -> Column:

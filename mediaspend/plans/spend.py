@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions.dates import ordinal_week_bounds
+from mediaspend.functions.sums import money_sum
 from mediaspend.operators import spend as sp
 from mediaspend.plans.inputs import Inputs
 
@@ -71,7 +72,7 @@ def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     weekly = spend_package_iso(spark, data_dir)
     rolled = weekly.rollup("advertiser", "supplier").agg(
-        F.sum(F.col("spend").cast("decimal(38,10)")).cast("double").alias("total_spend"),
+        money_sum("spend").alias("total_spend"),
         F.grouping_id().alias("_level"),
     )
     return rolled.where(F.col("_level") < 3).select(

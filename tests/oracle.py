@@ -29,19 +29,19 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
-    if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
+        return None if math.isnan(v) else v
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             v = v.item()
         except (ValueError, AttributeError):
             pass
+        if isinstance(v, float) and math.isnan(v):
+            return None
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
-        return tuple(_norm(x) for x in list(v))
     return v
 
 
@@ -53,7 +53,14 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 4), "")
+        return (2, 0.0, str(v))
+
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
