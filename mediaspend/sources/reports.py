@@ -59,13 +59,13 @@ def with_report_blocks(exports: DataFrame) -> DataFrame:
         F.col("_header_at").isNotNull() & (F.col("_header_at") <= F.size("_lines")),
         F.slice("_lines", F.col("_header_at") + 1, length),
     ).otherwise(F.array().cast("array<string>"))
-    range_line = F.element_at(F.filter("_lines", lambda l: l.startswith(RANGE_PREFIX)), 1)
+    range_line = F.try_element_at(F.filter("_lines", lambda l: l.startswith(RANGE_PREFIX)), F.lit(1))
     range_re = r"^Date Range,([0-9]{2}/[0-9]{2}/[0-9]{2}) - ([0-9]{2}/[0-9]{2}/[0-9]{2})"
     return df.select(
         *exports.columns,
         F.filter(body, lambda l: l != "").alias("_data"),
-        F.when(F.col("_header_at").isNotNull(), csv_fields(F.element_at("_lines", F.col("_header_at")))).alias("_header"),
-        F.when(F.col("_footer_at").isNotNull(), F.element_at("_lines", F.col("_footer_at"))).alias("_footer"),
+        F.when(F.col("_header_at").isNotNull(), csv_fields(F.try_element_at("_lines", F.col("_header_at")))).alias("_header"),
+        F.when(F.col("_footer_at").isNotNull(), F.try_element_at("_lines", F.col("_footer_at"))).alias("_footer"),
         F.try_to_date(F.nullif(F.regexp_extract(range_line, range_re, 1), F.lit("")), "MM/dd/yy").alias("range_start"),
         F.try_to_date(F.nullif(F.regexp_extract(range_line, range_re, 2), F.lit("")), "MM/dd/yy").alias("range_end"),
     )
@@ -73,7 +73,7 @@ def with_report_blocks(exports: DataFrame) -> DataFrame:
 
 def _field(fields: Column, header: Column, name: str) -> Column:
     pos = F.array_position(header, name).cast("int")
-    return F.when(pos > 0, F.element_at(fields, F.greatest(pos, F.lit(1))))
+    return F.when(pos > 0, F.try_element_at(fields, F.greatest(pos, F.lit(1))))
 
 
 def parse_report_rows(exports: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ def footer_check(exports: DataFrame) -> DataFrame:
         F.size("_data").cast("long").alias("data_rows"),
         total("Impressions").alias("sum_impressions"),
         total("Clicks").alias("sum_clicks"),
-        F.element_at(footer, -2).try_cast("long").alias("footer_impressions"),
-        F.element_at(footer, -1).try_cast("long").alias("footer_clicks"),
+        F.try_element_at(footer, F.lit(-2)).try_cast("long").alias("footer_impressions"),
+        F.try_element_at(footer, F.lit(-1)).try_cast("long").alias("footer_clicks"),
         F.col("_footer").isNotNull().alias("_has_footer"),
     )
     ok = (F.col("sum_impressions") == F.col("footer_impressions")) & (F.col("sum_clicks") == F.col("footer_clicks"))
