@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 MARKER = "Report Fields"
 FOOTER_PREFIX = "Grand Total:"
 RANGE_PREFIX = "Date Range,"
-MAX_FIELDS = 16
-_CSV_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"escape": '"'}
+# A comma separates fields only when an even number of quote characters
+# follows it on the line, i.e. when it is not inside a quoted field.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # Report header names and the snake-case columns they bind to.
 HEADER_COLUMNS = {
@@ -33,9 +33,17 @@ HEADER_COLUMNS = {
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into an array of its fields (empty fields null)."""
-    s = F.from_csv(line, _CSV_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[s.getField(f"f{i}") for i in range(MAX_FIELDS)])
+    """Split one CSV line into an array of its fields.
+
+    Quoted fields lose their quotes and doubled quotes become one; an empty
+    unquoted field is null.
+    """
+    def unquote(f: Column) -> Column:
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
+        return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
+
+    return F.transform(F.split(line, FIELD_SEPARATOR, -1), unquote)
 
 
 def with_report_blocks(exports: DataFrame) -> DataFrame:
@@ -49,10 +57,10 @@ def with_report_blocks(exports: DataFrame) -> DataFrame:
     df = exports.withColumn("_lines", lines)
     marker = F.array_position(F.col("_lines"), MARKER).cast("int")
     df = df.withColumn("_header_at", F.when(marker > 0, marker + 1))
-    footer_at = F.array_position(
-        F.transform("_lines", lambda l, i: (i + 1 > F.col("_header_at")) & l.startswith(FOOTER_PREFIX)), True
-    ).cast("int")
-    df = df.withColumn("_footer_at", F.when(footer_at > 0, footer_at))
+    after_header = F.slice("_lines", F.coalesce(F.col("_header_at"), F.lit(0)) + 1, F.size("_lines") + 1)
+    footer_rel = F.array_position(F.transform(after_header, lambda l: l.startswith(FOOTER_PREFIX)), True).cast("int")
+    df = df.withColumn("_footer_at", F.when(F.col("_header_at").isNotNull() & (footer_rel > 0),
+                                            F.col("_header_at") + footer_rel))
     end = F.coalesce(F.col("_footer_at"), F.size("_lines") + 1)
     length = F.greatest(end - F.col("_header_at") - 1, F.lit(0))
     body = F.when(
@@ -83,11 +91,13 @@ def parse_report_rows(exports: DataFrame) -> DataFrame:
     lines), site, package, placement, date, impressions, clicks,
     range_start, range_end. Text fields are kept as written.
     """
+    # The outer form keeps the optimizer from pushing an inferred "has data
+    # lines" filter below the block expressions, which would inline them.
     blocks = with_report_blocks(exports)
     exploded = blocks.select(
         "export_id", "advertiser", "_header", "range_start", "range_end",
-        F.posexplode("_data").alias("_pos", "_line"),
-    ).withColumn("_fields", csv_fields(F.col("_line")))
+        F.posexplode_outer("_data").alias("_pos", "_line"),
+    ).where(F.col("_pos").isNotNull()).withColumn("_fields", csv_fields(F.col("_line")))
     h, f = F.col("_header"), F.col("_fields")
     return exploded.select(
         "export_id", "advertiser", (F.col("_pos") + 1).cast("int").alias("line_no"),

@@ -76,3 +76,16 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of its files, in landing order.
+
+    A table is normally a folder that new files land in; a table stored as a
+    single file is matched through a one-file pattern so it streams the same
+    way.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", data_dir.rstrip("/"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parq[u]et")

@@ -1,0 +1,182 @@
+"""Restartable incremental loads driven by a ledger of processed files.
+
+Both jobs process landed files in arrival order, a batch of files at a
+time. A batch's outputs and its ledger entries are written under the same
+batch number and become visible together when the batch number is appended
+to the commit log; a job stopped at any point redoes at most the batch it
+was in, which rewrites the same batch number (the pending files and their
+order are a function of the ledger), so no file is skipped or counted twice.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mediaspend.operators.delivery import adserver_keyed, verification_keyed
+from mediaspend.operators.plan import plan_lines
+from mediaspend.session import run_dir
+from mediaspend.sources.reports import footer_check, parse_report_rows
+from mediaspend.sources.tables import read_table
+from mediaspend.streaming import delivery_state as ds
+from mediaspend.streaming.table import VersionedTable, upsert
+
+LEDGER_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("file_id", T.LongType())])
+
+
+class Ledger:
+    """Commit log plus per-batch folders under one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def committed(self) -> int | None:
+        try:
+            row = self.spark.read.schema("batch long").parquet(f"{self.root}/_log").agg(F.max("batch").alias("b")).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row.b
+
+    def commit(self, batch: int) -> None:
+        self.spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(f"{self.root}/_log")
+
+    def write_part(self, name: str, df: DataFrame, batch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
+
+    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of every committed batch of a part (uncommitted ones are ignored)."""
+        last = self.committed()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        try:
+            df = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("batch") <= last).select(*schema.fieldNames())
+
+
+def _pending(files: DataFrame, done: DataFrame, batch_files: int) -> DataFrame:
+    """The next files to load, oldest first: at most ``batch_files`` of them."""
+    todo = files.join(done, ["feed", "file_id"], "left_anti")
+    return todo.orderBy("landed_at", "feed", "file_id").limit(batch_files)
+
+
+def refresh_spend_batches(spark: SparkSession, data_dir: str, root: str, batch_files: int = 200,
+                          max_batches: int | None = None) -> VersionedTable:
+    """Load delivery files of both feeds in landing order into the spend table.
+
+    Per batch: the new files' rows become weekly components, merged into the
+    stored ones; the advertiser-weeks they touch are repriced and upserted
+    into the spend table. Returns the spend table.
+    """
+    ledger = Ledger(spark, f"{root}/ledger")
+    state = VersionedTable(spark, f"{root}/state", ds.STATE_SCHEMA)
+    spend = VersionedTable(spark, f"{root}/spend", ds.SPEND_SCHEMA)
+    ad_all = adserver_keyed(read_table(spark, data_dir, "adserver_daily")).withColumn("feed", F.lit("adserver"))
+    ver_all = verification_keyed(read_table(spark, data_dir, "verification_daily")).withColumn("feed", F.lit("verification"))
+    files = (
+        ad_all.groupBy("feed", "file_id").agg(F.min("landed_at").alias("landed_at"))
+        .unionByName(ver_all.groupBy("feed", "file_id").agg(F.min("landed_at").alias("landed_at")))
+    )
+    lines = plan_lines(read_table(spark, data_dir, "media_plan"))
+    done_batches = 0
+    while max_batches is None or done_batches < max_batches:
+        last = ledger.committed()
+        batch = 0 if last is None else last + 1
+        done = ledger.read_parts("files", LEDGER_SCHEMA)
+        chosen = [(r.feed, r.file_id) for r in _pending(files, done, batch_files).collect()]
+        if not chosen:
+            break
+        picked = spark.createDataFrame(chosen, LEDGER_SCHEMA)
+        rows = ds.tagged_rows(
+            ad_all.join(picked, ["feed", "file_id"], "left_semi"),
+            ver_all.join(picked, ["feed", "file_id"], "left_semi"),
+        )
+        new = ds.components(rows)
+        state.write(ds.merge_components(_as_of(state, last), new), batch)
+        repriced = ds.spend_of_weeks(state.read(batch), ds.touched_weeks(new), lines)
+        spend.write(upsert(_as_of(spend, last), repriced, ds.SPEND_KEY), batch)
+        ledger.write_part("files", picked, batch)
+        ledger.commit(batch)
+        done_batches += 1
+    return _CommittedView(spend, ledger)
+
+
+class _CommittedView:
+    """The spend table as of the ledger's last committed batch."""
+
+    def __init__(self, table: VersionedTable, ledger: Ledger):
+        self.table = table
+        self.ledger = ledger
+
+    def read(self) -> DataFrame:
+        last = self.ledger.committed()
+        return _as_of(self.table, last)
+
+
+def _as_of(table: VersionedTable, batch: int | None) -> DataFrame:
+    """The table as written by a committed batch; empty before the first."""
+    if batch is None:
+        return table.spark.createDataFrame([], table.schema)
+    return table.read(batch)
+
+
+def spend_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                              batch_files: int = 200) -> DataFrame:
+    """Weekly supplier spend maintained incrementally as delivery files land;
+    runs until every landed file is loaded and returns the spend table."""
+    root = state_dir or run_dir(spark, "spend_incremental_refresh")
+    return refresh_spend_batches(spark, data_dir, root, batch_files).read()
+
+
+REPORT_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("export_id", T.LongType()), T.StructField("advertiser", T.StringType()),
+        T.StructField("line_no", T.IntegerType()), T.StructField("site", T.StringType()),
+        T.StructField("package", T.StringType()), T.StructField("placement", T.StringType()),
+        T.StructField("date", T.DateType()), T.StructField("impressions", T.LongType()),
+        T.StructField("clicks", T.LongType()), T.StructField("range_start", T.DateType()),
+        T.StructField("range_end", T.DateType()),
+    ]
+)
+REPORT_LEDGER_SCHEMA = T.StructType([T.StructField("export_id", T.LongType()), T.StructField("status", T.StringType())])
+
+
+def ingest_report_batches(spark: SparkSession, exports: DataFrame, root: str, batch_files: int = 100,
+                          max_batches: int | None = None) -> Ledger:
+    """Parse newly arrived report files in generation order and append the
+    rows of files passing the footer check; other files are quarantined."""
+    ledger = Ledger(spark, root)
+    done_batches = 0
+    while max_batches is None or done_batches < max_batches:
+        last = ledger.committed()
+        batch = 0 if last is None else last + 1
+        done = ledger.read_parts("files", REPORT_LEDGER_SCHEMA).select("export_id")
+        todo = exports.join(done, "export_id", "left_anti").orderBy("generated_at", "export_id").limit(batch_files)
+        ids = [r.export_id for r in todo.select("export_id").collect()]
+        if not ids:
+            break
+        picked = exports.where(F.col("export_id").isin(ids))
+        statuses = [(r.export_id, r.status) for r in footer_check(picked).select("export_id", "status").collect()]
+        checks = spark.createDataFrame(statuses, REPORT_LEDGER_SCHEMA)
+        ok_ids = [i for i, status in statuses if status == "ok"]
+        bad_ids = [i for i, status in statuses if status != "ok"]
+        rows = parse_report_rows(exports.where(F.col("export_id").isin(ok_ids)))
+        ledger.write_part("rows", rows.select(*REPORT_ROWS_SCHEMA.fieldNames()), batch)
+        quarantined = exports.where(F.col("export_id").isin(bad_ids)).join(checks, "export_id")
+        ledger.write_part("quarantine", quarantined, batch)
+        ledger.write_part("files", checks, batch)
+        ledger.commit(batch)
+        done_batches += 1
+    return ledger
+
+
+def report_export_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                         batch_files: int = 100) -> DataFrame:
+    """The parsed delivery rows of every report file that passes its footer
+    check, loaded incrementally; returns the loaded table."""
+    root = state_dir or run_dir(spark, "report_export_ingest")
+    ledger = ingest_report_batches(spark, read_table(spark, data_dir, "report_exports"), root, batch_files)
+    return ledger.read_parts("rows", REPORT_ROWS_SCHEMA)

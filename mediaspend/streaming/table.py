@@ -1,0 +1,62 @@
+"""A maintained table kept as numbered versions in the shared folder.
+
+Every update writes a complete new version (``v=<n>``) and then appends
+``n`` to a small commit log; readers take the highest committed version.
+Writing a version is idempotent, so a batch that is replayed after a
+failure rewrites its own version and commits it again, and a version that
+was written but not committed is never read. The log is plain Parquet, so
+the table works on any file system Spark writes to.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long").parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return None
+
+    def latest(self, before: int | None = None) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("version") < before)
+        row = log.agg(F.max("version").alias("v")).first()
+        return None if row is None else row.v
+
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self.latest() if version is None else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_log")
+
+
+def key_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
+    cond = None
+    for k in key:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert(current: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``updates``, plus ``updates``.
+    Keys compare null-safely, so a null key value is a key of its own."""
+    keys = updates.select(*key).distinct()
+    kept = current.join(keys, key_match(current, keys, key), "left_anti")
+    return kept.unionByName(updates.select(*current.columns))
