@@ -19,7 +19,7 @@ PLAN_LINE_COLUMNS = (
 )
 
 
-def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH) -> DataFrame:
+def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH, carry_monthly_cost: bool = True) -> DataFrame:
     """Typed plan lines, one per sheet row, duplicates kept.
 
     * ``p_code``: first six characters of ``name``.
@@ -30,7 +30,9 @@ def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH) -> DataF
     * ``weekly_planned_cost``: the month's planned cost, if written as a
       plain decimal number, divided by ``weeks_per_month``; otherwise the
       value of the nearest earlier row of the same sheet (whatever its
-      method or supplier); null when no earlier row has one.
+      method or supplier); null when no earlier row has one. Reports that
+      do not price by the month's cost pass ``carry_monthly_cost=False``
+      and get the line's own value only, which saves the carry.
     """
     typed = plan.withColumns(
         {
@@ -45,5 +47,8 @@ def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH) -> DataF
             "flight_days": F.abs(F.datediff("flight_end", "flight_start")).cast("int"),
         }
     )
-    filled = forward_fill(typed, list(SHEET_KEY), "plan_row", "_weekly", "weekly_planned_cost")
+    if carry_monthly_cost:
+        filled = forward_fill(typed, list(SHEET_KEY), "plan_row", "_weekly", "weekly_planned_cost")
+    else:
+        filled = typed.withColumnRenamed("_weekly", "weekly_planned_cost")
     return filled.select(*PLAN_LINE_COLUMNS, *[c for c in plan.columns if c not in PLAN_LINE_COLUMNS and c != "month_planned_cost"], "month_planned_cost")

@@ -31,3 +31,8 @@ class Inputs:
     def plan(self) -> DataFrame:
         """Typed plan lines."""
         return plan_lines(self.raw("media_plan"))
+
+    def plan_for(self, methods) -> DataFrame:
+        """Typed plan lines for a report pricing ``methods``; the monthly cost
+        is carried down only when CPA lines are priced."""
+        return plan_lines(self.raw("media_plan"), carry_monthly_cost="CPA" in methods)

@@ -43,7 +43,7 @@ def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HOR
     )
     ws, we = ordinal_week_bounds("week_year", "week")
     future = future.withColumns({"_ws": ws, "_we": we})
-    lines = inp.plan.where(F.col("flight_start").isNotNull() & F.col("flight_end").isNotNull()).select(
+    lines = inp.plan_for(()).where(F.col("flight_start").isNotNull() & F.col("flight_end").isNotNull()).select(
         "advertiser", "supplier", "flight_start", "flight_end"
     )
     grid = level.join(future, "advertiser")

@@ -15,7 +15,7 @@ DATED_COLUMNS = [*SPEND_COLUMNS, "start_date", "end_date"]
 def _spend(spark: SparkSession, data_dir: str, profile: sp.Profile) -> DataFrame:
     inp = Inputs(spark, data_dir)
     delivery = sp.weekly_delivery(inp.adserver, inp.verification, profile)
-    return sp.supplier_week_spend(inp.plan, delivery, profile)
+    return sp.supplier_week_spend(inp.plan_for(profile.methods), delivery, profile)
 
 
 def with_week_dates(df: DataFrame) -> DataFrame:
