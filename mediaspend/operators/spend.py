@@ -24,7 +24,7 @@ Two evaluation strategies give identical results:
   not depend on partitioning.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +68,6 @@ class Profile:
     null_codes: bool = True
     fill_plan: bool = False
     unmatched_null: bool = False
-    extra: dict = field(default_factory=dict)
 
     @property
     def rules(self) -> dict[str, Column]:
@@ -131,7 +130,7 @@ def weekly_delivery(ad_keyed: DataFrame, ver_keyed: DataFrame, profile: Profile)
     return align_feeds(key(ad_keyed, profile.ad_code), key(ver_keyed, "p_code"), KEY, strict=profile.strict_feeds)
 
 
-def _metrics(profile: Profile, matched: Column | None) -> dict[str, Column]:
+def metric_columns(profile: Profile, matched: Column | None) -> dict[str, Column]:
     """Metric columns from an aligned delivery row (or its absence)."""
     source = {
         "billable": F.col("billable_impressions"),
@@ -194,7 +193,7 @@ def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) ->
     joined = grid.join(d, cond, "left")
     matched = F.coalesce(F.col("matched"), F.lit(False))
     priced = (
-        joined.withColumns(_metrics(profile, matched))
+        joined.withColumns(metric_columns(profile, matched))
         .withColumn("matched", matched)
         .withColumn("ad_row", F.coalesce(F.col("in_adserver"), F.lit(False)))
         .withColumn("price", price(profile.rules))
@@ -242,7 +241,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
     lines_side = with_idle.select(*dict.fromkeys(line_cols))
     code_cond = lines_side["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else lines_side["code"] == d["_d_code"]
     delivered = lines_side.join(d, (lines_side["advertiser"] == d["_d_adv"]) & code_cond, "inner")
-    priced = delivered.withColumns(_metrics(profile, None)).withColumn("price", price(rules))
+    priced = delivered.withColumns(metric_columns(profile, None)).withColumn("price", price(rules))
     p = F.col("price")
     deltas = priced.select(
         "advertiser", by, *WEEK,

@@ -8,6 +8,8 @@ was in, which rewrites the same batch number (the pending files and their
 order are a function of the ledger), so no file is skipped or counted twice.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,36 +27,52 @@ LEDGER_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructFie
 
 
 class Ledger:
-    """Commit log plus per-batch folders under one root."""
+    """Commit log plus per-batch folders under one root.
+
+    Each attempt at a batch writes its parts into fresh folders; the commit
+    log records the attempt that counts, so nothing written earlier is
+    overwritten and an uncommitted attempt is never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = None
 
-    def committed(self) -> int | None:
+    def _log(self) -> DataFrame | None:
         try:
-            row = self.spark.read.schema("batch long").parquet(f"{self.root}/_log").agg(F.max("batch").alias("b")).first()
+            return self.spark.read.schema("batch long, attempt string").parquet(f"{self.root}/_log")
         except AnalysisException:
             return None
+
+    def committed(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.agg(F.max("batch").alias("b")).first()
         return None if row is None else row.b
 
+    def begin(self) -> None:
+        self.attempt = uuid.uuid4().hex
+
     def commit(self, batch: int) -> None:
-        self.spark.createDataFrame([(batch,)], "batch long").write.mode("append").parquet(f"{self.root}/_log")
+        self.spark.createDataFrame([(batch, self.attempt)], "batch long, attempt string").write.mode("append").parquet(
+            f"{self.root}/_log"
+        )
 
     def write_part(self, name: str, df: DataFrame, batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch}")
+        df.write.parquet(f"{self.root}/{name}/batch={batch}/attempt={self.attempt}")
 
     def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
-        """Rows of every committed batch of a part (uncommitted ones are ignored)."""
-        last = self.committed()
-        if last is None:
+        """Rows of every committed batch of a part."""
+        log = self._log()
+        if log is None:
             return self.spark.createDataFrame([], schema)
-        full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        committed = [(r.batch, r.attempt) for r in log.groupBy("batch").agg(F.max("attempt").alias("attempt")).collect()]
+        paths = [f"{self.root}/{name}/batch={b}/attempt={a}" for b, a in committed]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch") <= last).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _pending(files: DataFrame, done: DataFrame, batch_files: int) -> DataFrame:
@@ -89,6 +107,7 @@ def refresh_spend_batches(spark: SparkSession, data_dir: str, root: str, batch_f
         chosen = [(r.feed, r.file_id) for r in _pending(files, done, batch_files).collect()]
         if not chosen:
             break
+        ledger.begin()
         picked = spark.createDataFrame(chosen, LEDGER_SCHEMA)
         rows = ds.tagged_rows(
             ad_all.join(picked, ["feed", "file_id"], "left_semi"),
@@ -158,6 +177,7 @@ def ingest_report_batches(spark: SparkSession, exports: DataFrame, root: str, ba
         ids = [r.export_id for r in todo.select("export_id").collect()]
         if not ids:
             break
+        ledger.begin()
         picked = exports.where(F.col("export_id").isin(ids))
         statuses = [(r.export_id, r.status) for r in footer_check(picked).select("export_id", "status").collect()]
         checks = spark.createDataFrame(statuses, REPORT_LEDGER_SCHEMA)

@@ -1,13 +1,16 @@
 """A maintained table kept as numbered versions in the shared folder.
 
-Every update writes a complete new version (``v=<n>``) and then appends
-``n`` to a small commit log; readers take the highest committed version.
-Writing a version is idempotent, so a batch that is replayed after a
-failure rewrites its own version and commits it again, and a version that
-was written but not committed is never read. The log is plain Parquet, so
-the table works on any file system Spark writes to.
+Every update writes a complete new version into a fresh folder
+(``v=<n>/<attempt>``) and then appends (n, attempt) to a small commit log;
+readers take the highest committed version. A batch replayed after a
+failure writes another attempt of the same version and commits it, so it is
+applied once; an attempt that was written but not committed is never read,
+and nothing already written is overwritten or removed. The log is plain
+Parquet, so the table works on any file system Spark writes to.
 """
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +25,41 @@ class VersionedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long").parquet(f"{self.root}/_log")
+            return self.spark.read.schema("version long, attempt string").parquet(f"{self.root}/_log")
         except AnalysisException:
             return None
 
-    def latest(self, before: int | None = None) -> int | None:
+    def _committed(self, before: int | None = None):
         log = self._log()
         if log is None:
             return None
         if before is not None:
             log = log.where(F.col("version") < before)
-        row = log.agg(F.max("version").alias("v")).first()
-        return None if row is None else row.v
+        row = log.agg(F.max(F.struct("version", "attempt")).alias("c")).first()
+        return None if row is None or row.c is None else row.c
+
+    def latest(self, before: int | None = None) -> int | None:
+        c = self._committed(before)
+        return None if c is None else c.version
 
     def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest() if version is None else version
-        if v is None:
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        if version is None:
+            c = self._committed()
+        else:
+            c = log.where(F.col("version") == version).agg(F.max(F.struct("version", "attempt")).alias("c")).first().c
+        if c is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={v}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={c.version}/{c.attempt}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{self.root}/_log")
+        attempt = uuid.uuid4().hex
+        df.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/v={version}/{attempt}")
+        self.spark.createDataFrame([(version, attempt)], "version long, attempt string").write.mode("append").parquet(
+            f"{self.root}/_log"
+        )
 
 
 def key_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:

@@ -1,0 +1,20 @@
+import tempfile
+
+from mediaspend.streaming.table import VersionedTable, upsert
+
+
+def test_uncommitted_attempt_is_ignored_and_replay_applies_once(spark):
+    root = tempfile.mkdtemp(prefix="vt-")
+    schema = spark.createDataFrame([("a", 1)], "k string, n long").schema
+    table = VersionedTable(spark, root, schema)
+    assert table.latest() is None and table.read().count() == 0
+    table.write(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    # a crashed attempt at version 1: data written, never committed
+    spark.createDataFrame([("a", 100)], schema).write.parquet(f"{root}/v=1/crashed")
+    assert table.latest() == 0
+    assert {tuple(r) for r in table.read().collect()} == {("a", 1), (None, 2)}
+    updates = spark.createDataFrame([(None, 5), ("b", 3)], schema)
+    table.write(upsert(table.read(table.latest(before=1)), updates, ["k"]), 1)
+    got = sorted(table.read().collect(), key=lambda r: (r.k is not None, r.k or ""))
+    assert [tuple(r) for r in got] == [(None, 5), ("a", 1), ("b", 3)]
+    assert table.latest(before=1) == 0
