@@ -157,6 +157,28 @@ def _idle_metrics(profile: Profile) -> dict[str, Column]:
     return {m: (F.lit(0).cast("long") if m in profile.zero_filled else null_long) for m in METRICS}
 
 
+def _used_delivery_columns(profile: Profile) -> list[str]:
+    used = ["billable_impressions"]
+    if "CPM" in profile.methods:
+        used.append("impressions")
+    if "CPCV" in profile.methods:
+        used.append("video_completions")
+    return used
+
+
+def delivery_weeks(delivery: DataFrame, profile: Profile) -> DataFrame:
+    """Distinct (advertiser, week) pairs of the aligned delivery.
+
+    The weeks are aggregated from the same delivery columns the pricing
+    side reads, so both sides share one physical subplan and Spark reuses
+    its shuffle instead of scanning and parsing the feeds a second time.
+    """
+    used = _used_delivery_columns(profile)
+    return delivery.groupBy("advertiser", *WEEK).agg(*[F.max(c).alias(f"_w_{c}") for c in used]).select(
+        "advertiser", *WEEK
+    )
+
+
 def scoped_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     """Plan lines the profile prices, keyed by its plan code as ``code``."""
     out = lines.where(~F.coalesce(F.col("cost_method").isin(list(profile.dropped)), F.lit(False)))
@@ -181,7 +203,7 @@ def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) ->
     advertiser, with its metrics, ``price``, ``status`` and ``matched``.
     """
     scoped = scoped_lines(lines, profile)
-    weeks = delivery.select("advertiser", *WEEK).distinct()
+    weeks = delivery_weeks(delivery, profile)
     grid = scoped.join(weeks, "advertiser")
     d = delivery.select(
         F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"),
@@ -229,7 +251,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         F.sum(idle.isNull().cast("int")).alias("_nulls"),
         F.sum(idle.isNotNull().cast("int")).alias("_vals"),
     )
-    weeks = delivery.select("advertiser", *WEEK).distinct()
+    weeks = delivery_weeks(delivery, profile)
     skeleton = idle_stats.join(weeks, "advertiser").withColumn("_matched", F.lit(0))
 
     d = delivery.select(
