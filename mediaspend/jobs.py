@@ -36,7 +36,7 @@ QUERIES = {
     **{n: getattr(reports, n) for n in ("report_export_parse", "report_footer_check", "report_vs_adserver_reconcile")},
     **{n: getattr(exports, n) for n in ("spend_report_csv_export", "spend_workbook_export", "spend_cpa_export")},
     **{n: getattr(approx, n) for n in ("approx_distinct_placements", "approx_impression_quantiles", "approx_top_placements")},
-    **{n: getattr(models, n) for n in ("weekly_spend_forecast", "billable_rate_model", "billable_rate_holdout")},
+    **{n: getattr(models, n) for n in ("weekly_spend_forecast", "weekly_spend_forecast_backtest", "billable_rate_model", "billable_rate_holdout")},
     **{n: getattr(streams, n) for n in ("adserver_stream_weekly", "verification_stream_weekly", "search_stream_daily",
                                          "spend_stream_refresh")},
     "spend_incremental_refresh": incremental.spend_incremental_refresh,

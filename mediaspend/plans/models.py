@@ -16,7 +16,7 @@ HISTORY_WEEKS = 4
 
 
 def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_WEEKS,
-                          history: int = HISTORY_WEEKS) -> DataFrame:
+                          history: int = HISTORY_WEEKS, holdout_weeks: int = 0) -> DataFrame:
     """Forecast of each supplier's spend in the weeks after the advertiser's
     last delivery week.
 
@@ -25,9 +25,11 @@ def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HOR
     least one of its plan lines has a valid flight covering that week (0
     otherwise). One row per advertiser, supplier and future week
     (``horizon`` weeks), with the lines in flight and the weeks averaged.
+    ``holdout_weeks`` > 0 forecasts as of that many delivery weeks before
+    each advertiser's last one (used by the backtest).
     """
     inp = Inputs(spark, data_dir)
-    base = spend_base(spark, data_dir)
+    base = _history(spend_base(spark, data_dir), holdout_weeks)
     recent = Window.partitionBy("advertiser", "supplier").orderBy(F.col("week_year").desc(), F.col("week").desc())
     last = base.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= history)
     level = last.groupBy("advertiser", "supplier").agg(
@@ -60,6 +62,36 @@ def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HOR
                             "weeks_used", forecast.alias("forecast_spend"))
 
 
+def _history(base: DataFrame, holdout_weeks: int) -> DataFrame:
+    """Weekly spend without each advertiser's last ``holdout_weeks`` delivery
+    weeks (a window over one advertiser's distinct weeks, at most a few
+    hundred rows)."""
+    if holdout_weeks <= 0:
+        return base
+    weeks = base.select("advertiser", "week_year", "week").distinct()
+    latest = Window.partitionBy("advertiser").orderBy(F.col("week_year").desc(), F.col("week").desc())
+    kept = weeks.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") > holdout_weeks).drop("_r")
+    return base.join(kept, ["advertiser", "week_year", "week"], "left_semi")
+
+
+def weekly_spend_forecast_backtest(spark: SparkSession, data_dir: str, holdout_weeks: int = HORIZON_WEEKS,
+                                   history: int = HISTORY_WEEKS) -> DataFrame:
+    """Held-out accuracy of the forecast: forecasts made ``holdout_weeks``
+    delivery weeks before the end, against the actual weekly spend of the
+    weeks that followed. One row per advertiser: compared rows, actual and
+    forecast totals, and the weighted absolute percentage error."""
+    forecast = weekly_spend_forecast(spark, data_dir, holdout_weeks, history, holdout_weeks)
+    actual = spend_base(spark, data_dir).where(F.col("spend").isNotNull())
+    pairs = forecast.join(actual, ["advertiser", "supplier", "week_year", "week"])
+    agg = pairs.groupBy("advertiser").agg(
+        F.count(F.lit(1)).alias("rows"),
+        money(F.sum(to_money("spend"))).alias("actual"),
+        money(F.sum(to_money("forecast_spend"))).alias("forecast"),
+        money(F.sum(to_money(F.abs(F.col("forecast_spend") - F.col("spend"))))).alias("_abs_error"),
+    )
+    return agg.withColumn("wape", ratio(F.col("_abs_error"), F.col("actual"))).drop("_abs_error")
+
+
 def _code_sites(ad: DataFrame) -> DataFrame:
     counts = ad.groupBy("advertiser", "p_code", "site").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("advertiser", "p_code").agg(

@@ -96,3 +96,15 @@ def test_billable_rates_match_brute_force(spark, sf001):
     assert not any((x, c) in verified for x, c in zip(est.advertiser, est.p_code))
     holdout = models.billable_rate_holdout(spark, sf001).toPandas()
     assert (holdout.abs_pct_error.dropna() < 0.5).all()
+
+
+def test_forecast_backtest_scores_held_out_weeks(spark, sf01):
+    scores = models.weekly_spend_forecast_backtest(spark, sf01, holdout_weeks=4).collect()
+    assert scores
+    for r in scores:
+        assert r.rows > 0 and r.actual is not None and r.forecast is not None
+        assert r.wape is None or r.wape >= 0
+    history = models._history(spend.spend_base(spark, sf01), 4)
+    full = spend.spend_base(spark, sf01)
+    weeks = full.select("advertiser", "week_year", "week").distinct().count()
+    assert history.select("advertiser", "week_year", "week").distinct().count() == weeks - 4
