@@ -51,3 +51,19 @@ def test_job_writes_result_and_exports(spark, sf001):
     assert glob.glob(os.path.join(out, "spend_base_files", "xlsx", "advertiser=*", "spend.xlsx"))
     jobs.run(spark, "verification_ingest", sf001, out)
     assert spark.read.parquet(os.path.join(out, "verification_ingest_rejects")).count() > 0
+
+
+def test_command_line_runs_a_query(sf001):
+    import subprocess
+    import sys
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root}
+    done = subprocess.run(
+        [sys.executable, "-m", "mediaspend.jobs", "search_tactic_weekly", "--data", sf001, "--out", out,
+         "--master", "local[2]"],
+        cwd=tempfile.gettempdir(), env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert glob.glob(os.path.join(out, "search_tactic_weekly", "*.parquet"))
