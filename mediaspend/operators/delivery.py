@@ -90,6 +90,7 @@ def align_feeds(
     ad_metrics: tuple[str, ...] = AD_METRICS,
     ver_metrics: tuple[str, ...] = VER_METRICS,
     strict: bool = True,
+    dated_only: bool = False,
 ) -> DataFrame:
     """Weekly totals of both feeds side by side, one row per key in either.
 
@@ -97,17 +98,20 @@ def align_feeds(
     metric is null when any of its summands is null; otherwise nulls are
     skipped. A metric is null when its feed has no row for the key;
     ``in_adserver`` and ``in_verification`` tell which feeds have rows.
+    With ``dated_only``, keys whose rows all lack a ``date`` are dropped
+    after the aggregate (the inputs must then carry ``date``).
     """
     null_long = F.lit(None).cast("long")
+    dated = [F.col("date").alias("_dated")] if dated_only else []
     ad_side = ad.select(
-        *keys,
+        *keys, *dated,
         *[F.col(m).cast("long").alias(m) for m in ad_metrics],
         *[null_long.alias(m) for m in ver_metrics],
         F.lit(1).alias("_ad"),
         F.lit(0).alias("_ver"),
     )
     ver_side = ver.select(
-        *keys,
+        *keys, *dated,
         *[null_long.alias(m) for m in ad_metrics],
         *[F.col(m).cast("long").alias(m) for m in ver_metrics],
         F.lit(0).alias("_ad"),
@@ -120,16 +124,18 @@ def align_feeds(
             return F.when(F.count(metric) == F.sum(flag), s).alias(metric)
         return s.alias(metric)
 
-    return (
-        ad_side.unionByName(ver_side)
-        .groupBy(*keys)
-        .agg(
-            *[total(m, "_ad") for m in ad_metrics],
-            *[total(m, "_ver") for m in ver_metrics],
-            (F.sum("_ad") > 0).alias("in_adserver"),
-            (F.sum("_ver") > 0).alias("in_verification"),
-        )
-    )
+    aggregates = [
+        *[total(m, "_ad") for m in ad_metrics],
+        *[total(m, "_ver") for m in ver_metrics],
+        (F.sum("_ad") > 0).alias("in_adserver"),
+        (F.sum("_ver") > 0).alias("in_verification"),
+    ]
+    if dated_only:
+        aggregates.append(F.count("_dated").alias("_dated_rows"))
+    out = ad_side.unionByName(ver_side).groupBy(*keys).agg(*aggregates)
+    if dated_only:
+        out = out.where(F.col("_dated_rows") > 0).drop("_dated_rows")
+    return out
 
 
 def delivery_weeks(aligned: DataFrame, week_cols=ORDINAL) -> DataFrame:

@@ -120,14 +120,16 @@ def weekly_delivery(ad_keyed: DataFrame, ver_keyed: DataFrame, profile: Profile)
     wy, w = ("iso_year", "iso_week") if profile.weeks == "iso" else ("week_year", "week")
 
     def key(df: DataFrame, code: str) -> DataFrame:
-        out = df.where(F.col("date").isNotNull()).withColumns(
-            {"code": F.col(code), "_wy": F.col(wy), "_w": F.col(w)}
-        )
+        out = df.withColumns({"code": F.col(code), "_wy": F.col(wy), "_w": F.col(w)})
         if not profile.null_codes:
             out = out.where(F.col("code").isNotNull())
         return out.drop("week_year", "week").withColumnsRenamed({"_wy": "week_year", "_w": "week"})
 
-    return align_feeds(key(ad_keyed, profile.ad_code), key(ver_keyed, "p_code"), KEY, strict=profile.strict_feeds)
+    # Rows without a valid date are not filtered before the aggregate: such a
+    # filter is pushed below the date parsing and parses every date twice.
+    # They form groups without a week, which are dropped after aggregation.
+    return align_feeds(key(ad_keyed, profile.ad_code), key(ver_keyed, "p_code"), KEY, strict=profile.strict_feeds,
+                       dated_only=True)
 
 
 def metric_columns(profile: Profile, matched: Column | None) -> dict[str, Column]:
