@@ -11,8 +11,11 @@ Null and empty texts have the closing id alone. Repeated rows are packed each.
 """
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,11 +33,24 @@ _PIECE = "doc_id: long, piece: int, start: long, length: int, ids_crc32: long"
 _BINS = f"filled int, pieces array<struct<{_PIECE}>>"
 
 
+# A dot or comma after another sign, which belongs to one run with it.
+_RUN = re.compile(r"[.,](?<=[^\w\s][.,]|[_\x1c-\x1f][.,])")
+
+
+def _chunks(text: str | None) -> list[str]:
+    """The text in chunks that can be tokenised one by one, as alike as can be."""
+    text = (text or "").replace("\n", " ")
+    if "İ" in text or "Σ" in text or "<|" in text:  # letters with rules of their own, special tokens
+        return text.split(" ")
+    text = text.lower()
+    return (text if _RUN.search(text) else text.replace(".", " .").replace(",", " ,")).split(" ")
+
+
 class Encoder:
-    """Token ids of texts by a tokenizer that drops white space.
+    """Token ids of texts by a tokenizer that lowers case and drops white space.
 
-    Such a tokenizer never joins characters across a blank, so each distinct
-    chunk between blanks is tokenised once and looked up afterwards.
+    Such a tokenizer never joins characters across a blank, or a letter with a
+    sign, so each distinct chunk is tokenised once and looked up afterwards.
     """
 
     def __init__(self, path: str):
@@ -44,24 +60,34 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.clear()
 
+    def ids_of(self, chunks: list[str]) -> list[list[int]]:
+        """Plain words go straight to the vocabulary's model."""
+        plain = self.tokenizer.model.tokenize
+        found = [[t.id for t in plain(c)] if c.isascii() and c.isalpha() and c.islower() else None for c in chunks]
+        others = [i for i, f in enumerate(found) if f is None]
+        encoded = self.tokenizer.encode_batch_fast([chunks[i] for i in others], add_special_tokens=False)
+        for i, e in zip(others, encoded):
+            found[i] = e.ids
+        return found
+
     def clear(self) -> None:
         self.number: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.start = self.count = np.empty(0, np.int64)
 
     def encode(self, batch: list[str | None]) -> Iterator[np.ndarray]:
-        split = [(t or "").replace("\n", " ").split(" ") for t in batch]
+        split = [_chunks(t) for t in batch]
         new = list(set().union(*split).difference(self.number))
         if len(self.number) + len(new) > CACHED_CHUNKS or len(self.ids) > 16 * CACHED_CHUNKS:
             self.clear()
             new = list(set().union(*split))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self.ids_of(new)
             count = np.fromiter(map(len, found), np.int64, len(found))
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.start = np.concatenate((self.start, len(self.ids) + np.cumsum(count) - count))
             self.count = np.concatenate((self.count, count))
-            self.ids = np.concatenate((self.ids, np.concatenate([np.array(f, np.uint32) for f in found])))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, count.sum())))
         for chunks in split:
             at = np.fromiter(map(self.number.__getitem__, chunks), np.int64, len(chunks))
             count = self.count[at]
@@ -69,6 +95,12 @@ class Encoder:
             yield self.ids[np.repeat(first, count) + np.arange(count.sum())]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """Kept by each Python worker for its next tasks."""
+    return Encoder(path)
+
+
 def best_fit(items: Iterable[tuple[int, list]], length: int = LENGTH) -> list[tuple[int, list]]:
     """Put items of (size, pieces), largest first, each into the fullest bin
     that has room for it; returns the bins as (filled, pieces)."""
@@ -100,7 +132,7 @@ def _tokenised(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     """Each task's pieces in locally packed bins."""
 
     def step(batches):
-        encoder = Encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
+        encoder = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
         short: list[tuple[int, list]] = []
         for batch in batches:
             full = []
