@@ -35,6 +35,7 @@ BANDS, ROWS = 32, 4
 VALUES = BANDS * ROWS
 STEP = 16
 BLOCK = 512
+FILTER_BITS = 1 << 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _GROUP = ["band", "key", "low", "high"]
@@ -225,6 +226,17 @@ def components(edges: DataFrame) -> DataFrame:
     return now
 
 
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` may be in ``ids``: all that are, and few
+    others while ``ids`` is small. The ids are marked in a field of
+    ``FILTER_BITS`` bits, which every task gets; its size does not grow."""
+    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("bits"))
+    marked = docs.join(F.broadcast(marks), word == F.col("word"))
+    return marked.where(F.call_function("getbit", F.col("bits"), place) == 1).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id`` (the smallest id of
     its class, its own if it is alone), ``n_links`` (other documents linked to
@@ -268,7 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "near_duplicates/pairs",
     )
-    whole = pairs.join(texts(docs).withColumnRenamed("doc_id", "id"), "id").repartition(*_GROUP)
+    candidates = _maybe_in(texts(docs).withColumnRenamed("doc_id", "id"), pairs.select("id"))
+    whole = pairs.join(candidates, "id").repartition(*_GROUP)
     links = stored(
         map_batches(
             whole.sortWithinPartitions(*_GROUP, "id"), _verified, "id long, texts long, documents long, root long"
