@@ -98,15 +98,3 @@ def week_diff(start: str | Column, end: str | Column) -> Column:
     51 to week 3 of the next year gives 48. Null if either date is null.
     """
     return F.abs(ordinal_week(end) - ordinal_week(start)).cast("int")
-
-
-def add_week_columns(df, date_col: str = "date", ordinal: bool = True, iso: bool = False):
-    """Add week_year/week and, optionally, iso_year/iso_week for a date column."""
-    cols = {}
-    if ordinal:
-        cols["week_year"] = week_year(date_col)
-        cols["week"] = ordinal_week(date_col)
-    if iso:
-        cols["iso_year"] = iso_year(date_col)
-        cols["iso_week"] = iso_week(date_col)
-    return df.withColumns(cols)

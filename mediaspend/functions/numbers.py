@@ -14,17 +14,6 @@ def plain_decimal(text: str | Column) -> Column:
     return F.when(col.rlike(PLAIN_DECIMAL), col.try_cast("double"))
 
 
-def to_number(text: str | Column) -> Column:
-    """Lenient text-to-double cast: unparseable text gives null."""
-    col = F.col(text) if isinstance(text, str) else text
-    return col.try_cast("double")
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, null when the denominator is 0 or null."""
     return F.try_divide(numerator, F.when(denominator != 0, denominator))
-
-
-def safe_divide(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, 0 when the denominator is 0."""
-    return F.when(denominator == 0, F.lit(0.0)).otherwise(F.try_divide(numerator, denominator))

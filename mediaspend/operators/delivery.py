@@ -136,8 +136,3 @@ def align_feeds(
     if dated_only:
         out = out.where(F.col("_dated_rows") > 0).drop("_dated_rows")
     return out
-
-
-def delivery_weeks(aligned: DataFrame, week_cols=ORDINAL) -> DataFrame:
-    """Distinct (advertiser, week) pairs seen in either feed."""
-    return aligned.select("advertiser", *week_cols).distinct()

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from mediaspend.functions.sums import money, to_money
 from mediaspend.operators.delivery import align_feeds
 from mediaspend.operators.pricing import KNOWN_METHODS, price, price_status, rule_set
+from mediaspend.session import stored
 
 KEY = ["advertiser", "code", "week_year", "week"]
 WEEK = ["week_year", "week"]
@@ -115,7 +116,9 @@ def weekly_delivery(ad_keyed: DataFrame, ver_keyed: DataFrame, profile: Profile)
 
     Inputs are keyed feeds (see ``operators.delivery``) restricted to rows
     with a valid date. For ISO profiles the ISO week-year and week take the
-    week_year/week names.
+    week_year/week names. The totals, one row per code and week, are written
+    once and read back: spend needs them twice, for the prices and for the
+    weeks, and would otherwise scan both feeds for each.
     """
     wy, w = ("iso_year", "iso_week") if profile.weeks == "iso" else ("week_year", "week")
 
@@ -128,8 +131,9 @@ def weekly_delivery(ad_keyed: DataFrame, ver_keyed: DataFrame, profile: Profile)
     # Rows without a valid date are not filtered before the aggregate: such a
     # filter is pushed below the date parsing and parses every date twice.
     # They form groups without a week, which are dropped after aggregation.
-    return align_feeds(key(ad_keyed, profile.ad_code), key(ver_keyed, "p_code"), KEY, strict=profile.strict_feeds,
-                       dated_only=True)
+    totals = align_feeds(key(ad_keyed, profile.ad_code), key(ver_keyed, "p_code"), KEY,
+                         ad_metrics=("impressions", "video_completions"), strict=profile.strict_feeds, dated_only=True)
+    return stored(totals, "weekly_delivery")
 
 
 def metric_columns(profile: Profile, matched: Column | None) -> dict[str, Column]:
@@ -159,26 +163,9 @@ def _idle_metrics(profile: Profile) -> dict[str, Column]:
     return {m: (F.lit(0).cast("long") if m in profile.zero_filled else null_long) for m in METRICS}
 
 
-def _used_delivery_columns(profile: Profile) -> list[str]:
-    used = ["billable_impressions"]
-    if "CPM" in profile.methods:
-        used.append("impressions")
-    if "CPCV" in profile.methods:
-        used.append("video_completions")
-    return used
-
-
-def delivery_weeks(delivery: DataFrame, profile: Profile) -> DataFrame:
-    """Distinct (advertiser, week) pairs of the aligned delivery.
-
-    The weeks are aggregated from the same delivery columns the pricing
-    side reads, so both sides share one physical subplan and Spark reuses
-    its shuffle instead of scanning and parsing the feeds a second time.
-    """
-    used = _used_delivery_columns(profile)
-    return delivery.groupBy("advertiser", *WEEK).agg(*[F.max(c).alias(f"_w_{c}") for c in used]).select(
-        "advertiser", *WEEK
-    )
+def delivery_weeks(delivery: DataFrame) -> DataFrame:
+    """Distinct (advertiser, week) pairs of the aligned delivery."""
+    return delivery.select("advertiser", *WEEK).distinct()
 
 
 def scoped_lines(lines: DataFrame, profile: Profile) -> DataFrame:
@@ -195,17 +182,12 @@ def scoped_lines(lines: DataFrame, profile: Profile) -> DataFrame:
     return out
 
 
-def _code_match(lines: DataFrame, delivery: DataFrame, profile: Profile) -> Column:
-    code = lines["code"].eqNullSafe(delivery["code"]) if profile.null_codes else lines["code"] == delivery["code"]
-    return (lines["advertiser"] == delivery["advertiser"]) & code
-
-
 def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) -> DataFrame:
     """Dense grid: every scoped plan line in every delivery week of its
     advertiser, with its metrics, ``price``, ``status`` and ``matched``.
     """
     scoped = scoped_lines(lines, profile)
-    weeks = delivery_weeks(delivery, profile)
+    weeks = delivery_weeks(delivery)
     grid = scoped.join(weeks, "advertiser")
     d = delivery.select(
         F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"),
@@ -253,7 +235,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         F.sum(idle.isNull().cast("int")).alias("_nulls"),
         F.sum(idle.isNotNull().cast("int")).alias("_vals"),
     )
-    weeks = delivery_weeks(delivery, profile)
+    weeks = delivery_weeks(delivery)
     skeleton = idle_stats.join(weeks, "advertiser").withColumn("_matched", F.lit(0))
 
     d = delivery.select(

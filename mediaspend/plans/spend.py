@@ -1,5 +1,7 @@
 """Weekly supplier spend reports and the line-level prices behind them."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,9 +86,16 @@ def spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_one_week(spark: SparkSession, data_dir: str, week_year: int = 2017, week: int = 43) -> DataFrame:
-    """The spend_base rows of one chosen ordinal week."""
-    base = spend_base(spark, data_dir)
-    return base.where((F.col("week_year") == week_year) & (F.col("week") == week))
+    """The spend_base rows of one chosen ordinal week, from the delivery of
+    that week alone. The ad-server scan skips files and row groups of other dates."""
+    inp = Inputs(spark, data_dir)
+    first = date(week_year, 1, 1) + timedelta(weeks=week - 1)
+    last = min(first + timedelta(days=6), date(week_year, 12, 31))
+    delivery = sp.weekly_delivery(
+        inp.adserver.where(F.col("date").between(first, last)),
+        inp.verification.where(F.col("date").between(first, last)), sp.BASE,
+    )
+    return sp.supplier_week_spend(inp.plan_for(sp.BASE.methods), delivery, sp.BASE).select(*SPEND_COLUMNS)
 
 
 def plan_line_weekly_price(spark: SparkSession, data_dir: str) -> DataFrame:

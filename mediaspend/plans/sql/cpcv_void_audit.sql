@@ -70,5 +70,5 @@ v AS (
     WHERE p.cost_method = 'CPCV'
 )
 SELECT advertiser, supplier, week_year, week, source_file, sheet, plan_row,
-       CASE WHEN has_ad IS NULL THEN 'no_delivery' WHEN completions IS NULL THEN 'null_completions' ELSE 'null_rate' END AS reason
-FROM v WHERE price IS NULL
+       CASE WHEN has_ad IS NULL THEN 'no_delivery' ELSE 'null_completions' END AS reason
+FROM v WHERE price IS NULL AND (has_ad IS NULL OR completions IS NULL)

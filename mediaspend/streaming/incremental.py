@@ -1,14 +1,14 @@
 """Restartable incremental loads driven by a ledger of processed files.
 
-Both jobs process landed files in arrival order, a batch of files at a
-time. A batch's outputs and its ledger entries are written under the same
-batch number and become visible together when the batch number is appended
-to the commit log; a job stopped at any point redoes at most the batch it
-was in, which rewrites the same batch number (the pending files and their
-order are a function of the ledger), so no file is skipped or counted twice.
+Both jobs process landed files in arrival order, a batch of files at a time.
+Every attempt at a batch appends its parts under its own name, and all of them
+count from the moment the ledger commits that attempt. Parts of an attempt that
+was stopped are never read, so a job may be stopped anywhere and started again
+with another batch size or with more files: each file counts exactly once.
 """
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +17,23 @@ from pyspark.sql import types as T
 
 from mediaspend.operators.delivery import adserver_keyed, verification_keyed
 from mediaspend.operators.plan import plan_lines
-from mediaspend.session import run_dir
+from mediaspend.session import run_dir, stored
 from mediaspend.sources.reports import footer_check, parse_report_rows
 from mediaspend.sources.tables import read_table
 from mediaspend.streaming import delivery_state as ds
-from mediaspend.streaming.table import VersionedTable, upsert
 
 LEDGER_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("file_id", T.LongType())])
+BATCH = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+SPEND_WEEK = ["advertiser", "week_year", "week"]
+COMPACT_EVERY = 50
 
 
 class Ledger:
     """Commit log plus per-batch folders under one root.
 
-    Each attempt at a batch writes its parts into fresh folders; the commit
-    log records the attempt that counts, so nothing written earlier is
-    overwritten and an uncommitted attempt is never read.
+    The log holds, per committed batch, the attempt that counts and ``since``,
+    the first batch that readers still need. A batch that writes everything
+    known so far, not only what is new, sets ``since`` to itself.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,113 +43,109 @@ class Ledger:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch long, attempt string").parquet(f"{self.root}/_log")
+            return self.spark.read.schema("batch long, attempt string, since long").parquet(f"{self.root}/_log")
         except AnalysisException:
             return None
 
-    def committed(self) -> int | None:
+    def committed(self) -> tuple[int, int] | None:
+        """The last committed batch and the first one still needed."""
         log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max("batch").alias("b")).first()
-        return None if row is None else row.b
+        last = log and log.agg(F.max("batch").alias("batch"), F.max("since").alias("since")).first()
+        return None if last is None or last.batch is None else (last.batch, last.since)
 
     def begin(self) -> None:
         self.attempt = uuid.uuid4().hex
 
-    def commit(self, batch: int) -> None:
-        self.spark.createDataFrame([(batch, self.attempt)], "batch long, attempt string").write.mode("append").parquet(
-            f"{self.root}/_log"
-        )
+    def commit(self, batch: int, since: int = 0) -> None:
+        row = self.spark.createDataFrame([(batch, self.attempt, since)], "batch long, attempt string, since long")
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
     def write_part(self, name: str, df: DataFrame, batch: int) -> None:
         df.write.parquet(f"{self.root}/{name}/batch={batch}/attempt={self.attempt}")
 
     def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
-        """Rows of every committed batch of a part."""
-        log = self._log()
-        if log is None:
+        """Rows of a part from the committed attempts; a ``batch`` column in
+        ``schema`` tells their batch."""
+        last = self.committed()
+        if last is None:
             return self.spark.createDataFrame([], schema)
-        committed = [(r.batch, r.attempt) for r in log.groupBy("batch").agg(F.max("attempt").alias("attempt")).collect()]
-        paths = [f"{self.root}/{name}/batch={b}/attempt={a}" for b, a in committed]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        fields = [f for f in schema.fields if f.name != "batch"] + BATCH
+        rows = self.spark.read.schema(T.StructType(fields)).parquet(f"{self.root}/{name}")
+        rows = rows.where(F.col("batch").between(last[1], last[0]))
+        return rows.join(self._log(), ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+
 
+def current_spend(ledger: Ledger) -> DataFrame:
+    """The spend table: for each advertiser-week, the rows of the last batch
+    that priced it."""
+    rows = ledger.read_parts("spend", T.StructType(ds.SPEND_SCHEMA.fields + BATCH[:1]))
+    newest = rows.groupBy(*SPEND_WEEK).agg(F.max("batch").alias("batch"))
+    return rows.join(newest, [*SPEND_WEEK, "batch"], "left_semi").select(*ds.SPEND_SCHEMA.fieldNames())
 
-def _pending(files: DataFrame, done: DataFrame, batch_files: int) -> DataFrame:
-    """The next files to load, oldest first: at most ``batch_files`` of them."""
-    todo = files.join(done, ["feed", "file_id"], "left_anti")
-    return todo.orderBy("landed_at", "feed", "file_id").limit(batch_files)
+
+def _of_files(rows: DataFrame, ids: list[int | None]) -> DataFrame:
+    """Only the rows of the given files, by a filter that reaches the scan."""
+    chosen = F.col("file_id").isin([i for i in ids if i is not None])
+    return rows.where(chosen | F.col("file_id").isNull() if None in ids else chosen)
 
 
 def refresh_spend_batches(spark: SparkSession, data_dir: str, root: str, batch_files: int = 200,
-                          max_batches: int | None = None) -> VersionedTable:
+                          max_batches: int | None = None) -> DataFrame:
     """Load delivery files of both feeds in landing order into the spend table.
 
-    Per batch: the new files' rows become weekly components, merged into the
-    stored ones; the advertiser-weeks they touch are repriced and upserted
-    into the spend table. Returns the spend table.
+    Per batch, the new files' rows become weekly components, which are
+    appended, and the advertiser-weeks they touch are repriced. Every
+    ``COMPACT_EVERY`` batches, all that is known is written as one batch, so that
+    readers never need more than that many. Rows without a file id count as one
+    file. Returns the spend table as of the last batch.
     """
     ledger = Ledger(spark, f"{root}/ledger")
-    state = VersionedTable(spark, f"{root}/state", ds.STATE_SCHEMA)
-    spend = VersionedTable(spark, f"{root}/spend", ds.SPEND_SCHEMA)
-    ad_all = adserver_keyed(read_table(spark, data_dir, "adserver_daily")).withColumn("feed", F.lit("adserver"))
-    ver_all = verification_keyed(read_table(spark, data_dir, "verification_daily")).withColumn("feed", F.lit("verification"))
-    files = (
-        ad_all.groupBy("feed", "file_id").agg(F.min("landed_at").alias("landed_at"))
-        .unionByName(ver_all.groupBy("feed", "file_id").agg(F.min("landed_at").alias("landed_at")))
-    )
+    feeds = {
+        "adserver": adserver_keyed(read_table(spark, data_dir, "adserver_daily")),
+        "verification": verification_keyed(read_table(spark, data_dir, "verification_daily")),
+    }
+    landed = stored(reduce(DataFrame.unionByName, [
+        rows.groupBy(F.lit(feed).alias("feed"), "file_id").agg(F.min("landed_at").alias("landed_at"))
+        for feed, rows in feeds.items()
+    ]), "landed_files")
     lines = plan_lines(read_table(spark, data_dir, "media_plan"))
-    done_batches = 0
-    while max_batches is None or done_batches < max_batches:
-        last = ledger.committed()
-        batch = 0 if last is None else last + 1
+    n = 0
+    while max_batches is None or n < max_batches:
+        last, since = ledger.committed() or (-1, 0)
+        batch = last + 1
         done = ledger.read_parts("files", LEDGER_SCHEMA)
-        chosen = [(r.feed, r.file_id) for r in _pending(files, done, batch_files).collect()]
+        same = (landed["feed"] == done["feed"]) & landed["file_id"].eqNullSafe(done["file_id"])
+        todo = landed.join(done, same, "left_anti").orderBy("landed_at", "feed", "file_id").limit(batch_files)
+        chosen = [(r.feed, r.file_id) for r in todo.collect()]
         if not chosen:
             break
         ledger.begin()
-        picked = spark.createDataFrame(chosen, LEDGER_SCHEMA)
-        rows = ds.tagged_rows(
-            ad_all.join(picked, ["feed", "file_id"], "left_semi"),
-            ver_all.join(picked, ["feed", "file_id"], "left_semi"),
-        )
-        new = ds.components(rows)
-        state.write(ds.merge_components(_as_of(state, last), new), batch)
-        repriced = ds.spend_of_weeks(state.read(batch), ds.touched_weeks(new), lines)
-        spend.write(upsert(_as_of(spend, last), repriced, ds.SPEND_KEY), batch)
-        ledger.write_part("files", picked, batch)
-        ledger.commit(batch)
-        done_batches += 1
-    return _CommittedView(spend, ledger)
-
-
-class _CommittedView:
-    """The spend table as of the ledger's last committed batch."""
-
-    def __init__(self, table: VersionedTable, ledger: Ledger):
-        self.table = table
-        self.ledger = ledger
-
-    def read(self) -> DataFrame:
-        last = self.ledger.committed()
-        return _as_of(self.table, last)
-
-
-def _as_of(table: VersionedTable, batch: int | None) -> DataFrame:
-    """The table as written by a committed batch; empty before the first."""
-    if batch is None:
-        return table.spark.createDataFrame([], table.schema)
-    return table.read(batch)
+        files = spark.createDataFrame(chosen, LEDGER_SCHEMA)
+        new = stored(ds.components(ds.tagged_rows(*[
+            _of_files(rows, [i for f, i in chosen if f == feed]) for feed, rows in feeds.items()
+        ])), "new_totals")
+        known = ledger.read_parts("totals", ds.STATE_SCHEMA)
+        weeks = ds.touched_weeks(new)
+        touched = ds.merge_components(known.join(weeks, SPEND_WEEK, "left_semi"), new)
+        spend = ds.spend_of_weeks(touched, weeks, lines)
+        if batch - since >= COMPACT_EVERY:
+            since = batch
+            files = done.unionByName(files)
+            new = ds.merge_components(known, new)
+            spend = current_spend(ledger).join(weeks, SPEND_WEEK, "left_anti").unionByName(spend)
+        ledger.write_part("totals", new, batch)
+        ledger.write_part("spend", spend, batch)
+        ledger.write_part("files", files, batch)
+        ledger.commit(batch, since)
+        n += 1
+    return current_spend(ledger)
 
 
 def spend_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                               batch_files: int = 200) -> DataFrame:
     """Weekly supplier spend maintained incrementally as delivery files land;
     runs until every landed file is loaded and returns the spend table."""
-    root = state_dir or run_dir(spark, "spend_incremental_refresh")
-    return refresh_spend_batches(spark, data_dir, root, batch_files).read()
+    return refresh_spend_batches(spark, data_dir, state_dir or run_dir(spark, "spend_incremental_refresh"), batch_files)
 
 
 REPORT_ROWS_SCHEMA = T.StructType(
@@ -171,7 +169,7 @@ def ingest_report_batches(spark: SparkSession, exports: DataFrame, root: str, ba
     done_batches = 0
     while max_batches is None or done_batches < max_batches:
         last = ledger.committed()
-        batch = 0 if last is None else last + 1
+        batch = last[0] + 1 if last else 0
         done = ledger.read_parts("files", REPORT_LEDGER_SCHEMA).select("export_id")
         todo = exports.join(done, "export_id", "left_anti").orderBy("generated_at", "export_id").limit(batch_files)
         ids = [r.export_id for r in todo.select("export_id").collect()]

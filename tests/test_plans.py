@@ -1,7 +1,9 @@
 """Physical plan checks: pricing stays in the JVM, windows are partitioned,
 filters and column pruning reach the scans."""
 
-from mediaspend.plans import delivery, reports, search, spend
+from mediaspend.operators import spend as operators_spend
+from mediaspend.plans import analytics, delivery, reports, search, spend
+from mediaspend.session import stored
 
 
 def _plan(df) -> str:
@@ -28,5 +30,20 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "PushedFilters: [IsNotNull(report_id), EqualTo(report_id," in text
     text = _plan(search.search_account_weekly(spark, sf001))
     assert "EqualTo(account," in text and "ReadSchema: struct<advertiser:string,day:date,account:string,impressions:bigint,clicks:bigint,cost:double>" in text
-    text = _plan(spend.spend_base(spark, sf001))
-    assert "ReadSchema: struct<advertiser:string,placement:string,date:date>" in text
+
+
+def test_spend_reads_each_feed_once(spark, sf001, monkeypatch):
+    """The weekly totals scan each feed once; the reports start from them."""
+    written = []
+
+    def watched(df, job):
+        written.append(_plan(df))
+        return stored(df, job)
+
+    monkeypatch.setattr(operators_spend, "stored", watched)
+    for query in (spend.spend_base, spend.spend_video, analytics.budget_pacing, spend.spend_one_week):
+        written.clear()
+        text = _plan(query(spark, sf001))
+        assert "adserver_daily" not in text and "verification_daily" not in text
+        assert [(w.count("adserver_daily.parquet"), w.count("verification_daily.parquet")) for w in written] == [(1, 1)]
+    assert "GreaterThanOrEqual(date," in written[0]

@@ -4,6 +4,7 @@ also when a run is stopped and resumed with more files landed."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mediaspend.plans import delivery, reports, search, spend
@@ -64,18 +65,50 @@ def test_streams_resume_and_match_batch(spark, sf001):
     assert rejects.count() == delivery.verification_ingest_rejects(spark, sf001).count()
 
 
-def test_incremental_spend_resumes_exactly(spark, sf001):
+def test_incremental_spend_resumes_exactly(spark, sf001, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
     state = tempfile.mkdtemp(prefix="incr-")
-    table = incremental.refresh_spend_batches(spark, sf001, state, batch_files=40, max_batches=2)
-    partial = _rows(table.read())
+    partial = _rows(incremental.refresh_spend_batches(spark, sf001, state, batch_files=40, max_batches=2))
     # a second run picks up where the first stopped and loads every remaining file once
-    final = incremental.refresh_spend_batches(spark, sf001, state, batch_files=40)
-    assert partial != _rows(final.read())
-    assert _rows(final.read()) == _rows(spend.spend_base(spark, sf001))
+    final = _rows(incremental.refresh_spend_batches(spark, sf001, state, batch_files=40))
+    assert partial != final
+    assert final == _rows(spend.spend_base(spark, sf001))
     done = incremental.Ledger(spark, os.path.join(state, "ledger")).read_parts("files", incremental.LEDGER_SCHEMA)
     assert done.count() == done.distinct().count()
 
 
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_incremental_spend_survives_a_stop_after_each_write(spark, sf001, monkeypatch, writes):
+    """The job stops in its second batch after one to three writes, and is then
+    started with another batch size and with an older file that landed late."""
+    land, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="incr-")
+    ad = read_table(spark, sf001, "adserver_daily")
+    oldest = ad.orderBy("landed_at", "file_id").first().file_id
+    ad.where(F.col("file_id") != oldest).write.parquet(f"{land}/adserver_daily.parquet")
+    for name in ("verification_daily", "media_plan"):
+        read_table(spark, sf001, name).write.parquet(f"{land}/{name}.parquet")
+
+    write, done = incremental.Ledger.write_part, []
+
+    def stopping(self, name, df, batch):
+        write(self, name, df, batch)
+        done.append(name)
+        if len(done) == 3 + writes:
+            raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental.Ledger, "write_part", stopping)
+        with pytest.raises(Stopped):
+            incremental.refresh_spend_batches(spark, land, state, batch_files=30)
+    ad.where(F.col("file_id") == oldest).write.mode("append").parquet(f"{land}/adserver_daily.parquet")
+    got = incremental.refresh_spend_batches(spark, land, state, batch_files=1000)
+    assert _rows(got) == _rows(spend.spend_base(spark, sf001))
+
+
 def test_report_ingest_loads_ok_files_once(spark, sf01):
     state = tempfile.mkdtemp(prefix="reports-")
     exports = read_table(spark, sf01, "report_exports")
