@@ -2,19 +2,28 @@
 
     python -m mediaspend.jobs spend_base --data /data/landed --out /data/reports
 
-The result goes to ``<out>/<query>`` as Parquet. Weekly spend reports are
-also exported as one CSV folder and one workbook per advertiser below
-``<out>/<query>_files``, ingest queries write their rejects to
-``<out>/<query>_rejects``, and the plan validation's result is the
+The result goes to ``<out>/<query>`` as Parquet. Weekly spend and search
+reports are also exported as files per advertiser below
+``<out>/<query>_files``. Rows and report files that a query has to leave out go
+to ``<out>/<query>_rejects``, and the plan validation's result is the
 quarantine table of flagged plan lines.
+
+Landed files become tables of the data folder first:
+
+    python -m mediaspend.jobs land --table verification_daily --files /data/vendor --data /data/landed
 """
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaspend.plans import analytics, approx, audits, delivery, exports, models, reports, search, spend
-from mediaspend.session import build_session
+from mediaspend.session import build_session, stored
+from mediaspend.sources.files import workbooks_by_advertiser, write_workbook_files
+from mediaspend.sources.landed import read_landed_reports, read_vendor_csv
+from mediaspend.sources.plan_workbooks import read_plan_workbooks
+from mediaspend.sources.tables import SCHEMAS, read_table, table_path
 from mediaspend.streaming import incremental, streams
 
 QUERIES = {
@@ -48,8 +57,39 @@ SPEND_EXPORTS = {
     "spend_base": ["supplier", "spend", "week_year", "week"],
     "spend_cpa": ["supplier", "spend", "week_year", "week", "start_date", "end_date"],
     "spend_video": ["supplier", "spend", "week_year", "week", "start_date", "end_date"],
+    "spend_package_iso": ["supplier", "spend", "week_year", "week", "matched_week"],
+}
+# Reports delivered as workbooks alone, with the order of their rows.
+WORKBOOKS = {
+    "search_tactic_weekly": ["week_year", "week", "tactic"],
+    "search_account_weekly": ["week_year", "week"],
+}
+REJECTS = {
+    "adserver_ingest": delivery.adserver_ingest_rejects,
+    "verification_ingest": delivery.verification_ingest_rejects,
+    "spend_base": delivery.undated_delivery,
+    "report_footer_check": reports.report_footer_rejects,
 }
-REJECTS = {"adserver_ingest": "adserver_ingest_rejects", "verification_ingest": "verification_ingest_rejects"}
+# Readers of landed files by table, and the column that tells files apart.
+READERS = {
+    "adserver_daily": (read_landed_reports, "file_id"),
+    "verification_daily": (read_vendor_csv, "file_id"),
+    "media_plan": (read_plan_workbooks, "source_file"),
+}
+
+
+def land(spark: SparkSession, table: str, files: str, data_dir: str, advertiser: str | None = None) -> None:
+    """Append the rows of landed CSV files or plan workbooks to their table;
+    files that the table already holds are left out."""
+    read, file_column = READERS[table]
+    rows = read(spark, files, advertiser=advertiser)
+    try:
+        known = read_table(spark, data_dir, table).select(file_column).distinct()
+    except AnalysisException:  # the first files of this table
+        known = None
+    if known is not None:
+        rows = stored(rows.join(known, file_column, "left_anti"), "landed_rows")
+    rows.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(table_path(data_dir, table))
 
 
 def run(spark: SparkSession, query: str, data_dir: str, out: str) -> DataFrame:
@@ -58,19 +98,30 @@ def run(spark: SparkSession, query: str, data_dir: str, out: str) -> DataFrame:
     result.write.mode("overwrite").parquet(target)
     if query in SPEND_EXPORTS:
         exports.export_spend(spark.read.parquet(target), f"{target}_files", SPEND_EXPORTS[query])
+    if query in WORKBOOKS:
+        rows = spark.read.parquet(target)
+        books = workbooks_by_advertiser(rows, [c for c in rows.columns if c != "advertiser"], WORKBOOKS[query])
+        write_workbook_files(books, f"{target}_files", "search.xlsx").count()
     if query in REJECTS:
-        QUERIES[REJECTS[query]](spark, data_dir).write.mode("overwrite").parquet(f"{target}_rejects")
+        REJECTS[query](spark, data_dir).write.mode("overwrite").parquet(f"{target}_rejects")
     return result
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(QUERIES))
+    parser.add_argument("query", choices=["land", *sorted(QUERIES)])
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet datasets")
-    parser.add_argument("--out", required=True, help="folder receiving the results")
+    parser.add_argument("--out", help="folder receiving the results of a query")
+    parser.add_argument("--table", choices=sorted(READERS), help="table that landed files belong to")
+    parser.add_argument("--files", help="folder of landed files")
+    parser.add_argument("--advertiser", help="advertiser of files that do not name one")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if not (args.table and args.files if args.query == "land" else args.out):
+        parser.error("land needs --table and --files; a query needs --out")
     spark = build_session(args.master)
+    if args.query == "land":
+        return land(spark, args.table, args.files, args.data, args.advertiser)
     run(spark, args.query, args.data, args.out)
 
 

@@ -41,6 +41,17 @@ def verification_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame
     return rejects
 
 
+def undated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of both feeds that no weekly report can count, as they have no
+    valid date; ``impressions`` are served or verified ones by ``feed``."""
+    inp = Inputs(spark, data_dir)
+    ad = inp.adserver.select(F.lit("adserver").alias("feed"), "advertiser", "file_id", "placement",
+                             F.lit(None).cast("string").alias("date_text"), "impressions", "date")
+    ver = inp.verification.select(F.lit("verification").alias("feed"), "advertiser", "file_id", "placement",
+                                  "date_text", F.col("billable_impressions").alias("impressions"), "date")
+    return ad.unionByName(ver).where(F.col("date").isNull()).drop("date")
+
+
 def plan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed plan lines: code, parsed flights, flight week difference and
     days, and the carried-down weekly planned cost."""

@@ -19,6 +19,12 @@ def report_footer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return footer_check(Inputs(spark, data_dir).raw("report_exports"))
 
 
+def report_footer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report files that fail their footer check, whole, with the status."""
+    failed = report_footer_check(spark, data_dir).where("status <> 'ok'").select("export_id", "status")
+    return Inputs(spark, data_dir).raw("report_exports").join(failed, "export_id")
+
+
 def report_vs_adserver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions per report file and placement code against the landed
     ad-server table for the same code over the file's date range.

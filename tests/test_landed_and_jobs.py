@@ -3,8 +3,10 @@ import os
 import tempfile
 
 from mediaspend import jobs
-from mediaspend.plans import spend
+from mediaspend.plans import delivery, spend
+from mediaspend.sources.files import read_workbook_rows
 from mediaspend.sources.landed import read_landed_reports, read_vendor_csv, snake_case
+from mediaspend.sources.tables import read_table
 
 
 def test_snake_case_headers():
@@ -27,6 +29,33 @@ def test_vendor_csv_binds_by_header(spark):
         ("ADV1", "PAAAAA_x", "Camp, One", "6/4/2016", 120), ("ADV1", "PBBBBB_y", "Camp", "06/05/16", None)]
 
 
+def test_vendor_files_may_differ_in_column_order(spark):
+    folder = tempfile.mkdtemp(prefix="vendor files-")
+    # Made-up vendor exports.
+    with open(os.path.join(folder, "a 1.csv"), "w") as fh:
+        fh.write("Date,Placement Name,GroupM Billable Impressions\n1/2/2017,PAAAAA_x,1\n")
+    with open(os.path.join(folder, "b+2%.csv"), "w") as fh:
+        fh.write("Placement Name,Date,Campaign Name\nPBBBBB_x,1/3/2017,Camp\n")
+    rows = read_vendor_csv(spark, folder).orderBy("placement").collect()
+    assert [(r.placement, r.date, r.billable_impressions, r.campaign) for r in rows] == [
+        ("PAAAAA_x", "1/2/2017", 1, None), ("PBBBBB_x", "1/3/2017", None, "Camp")]
+    assert rows[0].file_id != rows[1].file_id
+    again = read_vendor_csv(spark, folder).orderBy("placement").collect()
+    assert again == rows and rows[0].landed_at is not None
+
+
+def test_landed_files_become_tables(spark):
+    """Files landed twice count once, and the queries run on the result."""
+    files, data = tempfile.mkdtemp(prefix="vendor-"), tempfile.mkdtemp(prefix="tables-")
+    # A made-up vendor export.
+    with open(os.path.join(files, "one.csv"), "w") as fh:
+        fh.write("Date,Placement Name,GroupM Billable Impressions\n1/2/2017,PAAAAA_x,7\n32/1/2017,PAAAAA_x,8\n")
+    for _ in range(2):
+        jobs.land(spark, "verification_daily", files, data, "ADV1")
+    got = jobs.QUERIES["verification_ingest"](spark, data).collect()
+    assert [(r.advertiser, r.p_code, str(r.date), r.billable_impressions) for r in got] == [("ADV1", "PAAAAA", "2017-01-02", 7)]
+
+
 def test_landed_reports_prune_by_folder(spark):
     root = tempfile.mkdtemp(prefix="landed-")
     for rid, fid, n in ((7, 1, 10), (7, 2, 20), (8, 3, 30)):
@@ -49,6 +78,19 @@ def test_job_writes_result_and_exports(spark, sf001):
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, spend.spend_base(spark, sf001).collect()))
     assert glob.glob(os.path.join(out, "spend_base_files", "csv", "advertiser=*", "*.csv"))
     assert glob.glob(os.path.join(out, "spend_base_files", "xlsx", "advertiser=*", "spend.xlsx"))
+    jobs.run(spark, "search_tactic_weekly", sf001, out)
+    books = read_workbook_rows(spark, os.path.join(out, "search_tactic_weekly_files", "advertiser=*", "*.xlsx"))
+    n_books = books.select("cells").where("row_number = 1").count()
+    assert books.count() - n_books == spark.read.parquet(os.path.join(out, "search_tactic_weekly")).count()
+    undated = spark.read.parquet(os.path.join(out, "spend_base_rejects"))
+    feeds = [read_table(spark, sf001, "adserver_daily").where("date IS NULL").count(),
+             spark.read.parquet(os.path.join(sf001, "verification_daily.parquet")).count()
+             - delivery.verification_ingest(spark, sf001).count()]
+    assert undated.count() == sum(feeds) > 0
+    jobs.run(spark, "report_footer_check", sf001, out)
+    checks = spark.read.parquet(os.path.join(out, "report_footer_check"))
+    held = spark.read.parquet(os.path.join(out, "report_footer_check_rejects"))
+    assert held.count() == checks.where("status <> 'ok'").count()
     jobs.run(spark, "verification_ingest", sf001, out)
     assert spark.read.parquet(os.path.join(out, "verification_ingest_rejects")).count() > 0
 
