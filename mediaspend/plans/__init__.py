@@ -8,12 +8,15 @@ tables registered as views under their names.
 
 from importlib import resources
 
+# Maintained tables that end up equal to another query's result.
+SAME_RESULT = {"spend_incremental_refresh": "spend_base", "spend_stream_refresh": "spend_base"}
+
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of a query."""
-    return resources.files("mediaspend.plans").joinpath("sql", f"{name}.sql").read_text()
+    return resources.files("mediaspend.plans").joinpath("sql", f"{SAME_RESULT.get(name, name)}.sql").read_text()
 
 
 def reference_sql_names() -> list[str]:
     folder = resources.files("mediaspend.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted([*SAME_RESULT, *(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))])
