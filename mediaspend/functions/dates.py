@@ -66,6 +66,12 @@ def week_year(d: str | Column) -> Column:
     return F.year(_col(d)).cast("int")
 
 
+def week_index(year: str | Column, week: str | Column) -> Column:
+    """Running number of an ordinal week across years. Every calendar year
+    has 53 of them, the last with one or two days."""
+    return _col(year) * 53 + _col(week)
+
+
 def iso_week(d: str | Column) -> Column:
     """ISO week number (Monday to Sunday)."""
     return F.weekofyear(_col(d)).cast("int")

@@ -14,43 +14,29 @@ Landed files become tables of the data folder first:
 """
 
 import argparse
+import inspect
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from mediaspend.plans import analytics, approx, audits, delivery, exports, models, reports, search, spend
-from mediaspend.session import build_session, stored
+from mediaspend.plans import (
+    analytics, approx, audits, corrections, delivery, exports, models, reports, search, spend, versions,
+)
+from mediaspend.session import build_session
 from mediaspend.sources.files import workbooks_by_advertiser, write_workbook_files
-from mediaspend.sources.landed import read_landed_reports, read_vendor_csv
-from mediaspend.sources.plan_workbooks import read_plan_workbooks
-from mediaspend.sources.tables import SCHEMAS, read_table, table_path
+from mediaspend.sources.landing import READERS, land
 from mediaspend.streaming import incremental, streams
 
-QUERIES = {
-    **{n: getattr(spend, n) for n in ("spend_base", "spend_cpa", "spend_video", "spend_package_iso", "spend_totals",
-                                       "spend_one_week", "plan_line_weekly_price")},
-    **{n: getattr(delivery, n) for n in ("adserver_ingest", "adserver_ingest_rejects", "verification_ingest",
-                                          "verification_ingest_rejects", "plan_ingest", "delivery_weekly_aligned",
-                                          "week_calendar", "report_select", "site_weekly_delivery",
-                                          "package_weekly_delivery", "placement_package_map", "campaign_verified_weekly",
-                                          "adserver_latest_restatement", "exact_duplicate_audit", "late_arrival_report")},
-    **{n: getattr(search, n) for n in ("search_campaign_weekly", "search_tactic_weekly", "search_account_weekly",
-                                        "search_account_weekly_all", "unmapped_search_campaigns", "search_tactic_conflicts")},
-    **{n: getattr(audits, n) for n in ("unplanned_delivery_audit", "duplicate_plan_codes_audit", "flat_overbilling_audit",
-                                        "unknown_cost_method_audit", "feed_discrepancy_weekly", "supplier_name_mismatch",
-                                        "delivery_outside_flight", "cpcv_void_audit", "idle_plan_lines_audit",
-                                        "plan_flight_validation", "pricing_case_default")},
-    **{n: getattr(analytics, n) for n in ("budget_pacing", "supplier_spend_share", "spend_week_over_week",
-                                           "top_suppliers_by_spend", "spend_by_cost_method_weekly", "advertiser_week_summary")},
-    **{n: getattr(reports, n) for n in ("report_export_parse", "report_footer_check", "report_vs_adserver_reconcile")},
-    **{n: getattr(exports, n) for n in ("spend_report_csv_export", "spend_workbook_export", "spend_cpa_export")},
-    **{n: getattr(approx, n) for n in ("approx_distinct_placements", "approx_impression_quantiles", "approx_top_placements")},
-    **{n: getattr(models, n) for n in ("weekly_spend_forecast", "weekly_spend_forecast_backtest", "billable_rate_model", "billable_rate_holdout")},
-    **{n: getattr(streams, n) for n in ("adserver_stream_weekly", "verification_stream_weekly", "search_stream_daily",
-                                         "spend_stream_refresh")},
-    "spend_incremental_refresh": incremental.spend_incremental_refresh,
-    "report_export_ingest": incremental.report_export_ingest,
-}
+MODULES = (spend, delivery, search, audits, corrections, versions, analytics, reports, exports, approx, models, streams,
+           incremental)
+
+
+def _is_query(module, name: str, f) -> bool:
+    """Whether ``f`` is a public function of the module over (spark, data_dir)."""
+    return (inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"])
+
+
+QUERIES = {name: f for module in MODULES for name, f in vars(module).items() if _is_query(module, name, f)}
 
 # Reports whose rows are also delivered as CSV folders and workbooks, with their file columns.
 SPEND_EXPORTS = {
@@ -70,27 +56,6 @@ REJECTS = {
     "spend_base": delivery.undated_delivery,
     "report_footer_check": reports.report_footer_rejects,
 }
-# Readers of landed files by table, and the column that tells files apart.
-READERS = {
-    "adserver_daily": (read_landed_reports, "file_id"),
-    "verification_daily": (read_vendor_csv, "file_id"),
-    "media_plan": (read_plan_workbooks, "source_file"),
-}
-
-
-def land(spark: SparkSession, table: str, files: str, data_dir: str, advertiser: str | None = None) -> None:
-    """Append the rows of landed CSV files or plan workbooks to their table;
-    files that the table already holds are left out."""
-    read, file_column = READERS[table]
-    rows = read(spark, files, advertiser=advertiser)
-    try:
-        known = read_table(spark, data_dir, table).select(file_column).distinct()
-    except AnalysisException:  # the first files of this table
-        known = None
-    if known is not None:
-        rows = stored(rows.join(known, file_column, "left_anti"), "landed_rows")
-    rows.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(table_path(data_dir, table))
-
 
 def run(spark: SparkSession, query: str, data_dir: str, out: str) -> DataFrame:
     result = QUERIES[query](spark, data_dir)

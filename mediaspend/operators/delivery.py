@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mediaspend.functions.codes import code_of
 from mediaspend.functions.dates import iso_week, iso_year, ordinal_week, parse_vendor_date, week_year
+from mediaspend.session import stored
 
 AD_METRICS = ("clicks", "impressions", "video_completions")
 VER_METRICS = ("billable_impressions",)
@@ -136,3 +137,33 @@ def align_feeds(
     if dated_only:
         out = out.where(F.col("_dated_rows") > 0).drop("_dated_rows")
     return out
+
+
+def site_code_weeks(ad_keyed: DataFrame, ver_keyed: DataFrame) -> DataFrame:
+    """Served and verified impressions per placement code and ordinal week,
+    with the ``site`` that most of the code's ad-server rows name (ties to
+    the smallest name; null for codes never served).
+
+    ``served_complete`` tells whether every ad-server row had a count. The
+    feeds are read once: their totals by code, site and week are written to
+    the shared folder, and sites and weeks both come from these.
+    """
+    key = ["advertiser", "p_code", *ORDINAL]
+    none = F.lit(None)
+    ad = ad_keyed.select(*key, "site", "impressions", none.cast("long").alias("billable_impressions"),
+                         F.lit(1).alias("_ad"), F.lit(0).alias("_ver"))
+    ver = ver_keyed.select(*key, none.cast("string").alias("site"), none.cast("long").alias("impressions"),
+                           "billable_impressions", F.lit(0).alias("_ad"), F.lit(1).alias("_ver"))
+    totals = ad.unionByName(ver).groupBy(*key, "site").agg(
+        F.sum("impressions").alias("impressions"), F.sum("billable_impressions").alias("billable_impressions"),
+        F.sum("_ad").alias("_ad"), F.sum("_ver").alias("_ver"), F.count("impressions").alias("_counts"),
+    )
+    totals = stored(totals.where(F.col("week").isNotNull() & F.col("p_code").isNotNull()), "site_code_weeks")
+    rows = totals.where(F.col("_ad") > 0).groupBy("advertiser", "p_code", "site").agg((-F.sum("_ad")).alias("_n"))
+    sites = rows.groupBy("advertiser", "p_code").agg(F.min_by("site", F.struct("_n", "site")).alias("site"))
+    weeks = totals.groupBy(*key).agg(
+        F.sum("impressions").alias("impressions"), F.sum("billable_impressions").alias("billable_impressions"),
+        (F.sum("_ad") > 0).alias("in_adserver"), (F.sum("_ver") > 0).alias("in_verification"),
+        (F.sum("_counts") == F.sum("_ad")).alias("served_complete"),
+    )
+    return weeks.join(sites, ["advertiser", "p_code"], "left")

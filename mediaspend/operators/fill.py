@@ -21,21 +21,22 @@ def forward_fill(
     value_col: str,
     out_col: str,
     chunk_size: int = DEFAULT_CHUNK,
+    tie_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``out_col``: ``value_col`` if not null, else the nearest earlier
     non-null value in ``order_col`` order within ``partition_cols``; null when
-    there is none. ``order_col`` must be an integer column, unique within a
-    partition.
+    there is none. ``order_col`` must be an integer column; together with
+    ``tie_cols`` it is unique within a partition.
     """
     chunk = "_fill_chunk"
     keyed = df.withColumn(chunk, F.floor(F.col(order_col) / F.lit(chunk_size)))
     part = [*partition_cols, chunk]
 
-    within = Window.partitionBy(*part).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*part).orderBy(order_col, *tie_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.withColumn("_fill_local", F.last(value_col, ignorenulls=True).over(within))
 
     last_per_chunk = keyed.groupBy(*part).agg(
-        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.col(order_col))).alias("_fill_last")
+        F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(), F.struct(order_col, *tie_cols))).alias("_fill_last")
     )
     before = Window.partitionBy(*partition_cols).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = last_per_chunk.select(*part, F.last("_fill_last", ignorenulls=True).over(before).alias("_fill_carry"))

@@ -19,7 +19,8 @@ PLAN_LINE_COLUMNS = (
 )
 
 
-def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH, carry_monthly_cost: bool = True) -> DataFrame:
+def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH, carry_monthly_cost: bool = True,
+               sheet_key: tuple[str, ...] = SHEET_KEY, tie_cols: tuple[str, ...] = ()) -> DataFrame:
     """Typed plan lines, one per sheet row, duplicates kept.
 
     * ``p_code``: first six characters of ``name``.
@@ -33,6 +34,9 @@ def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH, carry_mo
       method or supplier); null when no earlier row has one. Reports that
       do not price by the month's cost pass ``carry_monthly_cost=False``
       and get the line's own value only, which saves the carry.
+
+    ``sheet_key`` tells sheets apart; ``tie_cols`` order lines that share a
+    ``plan_row`` within one.
     """
     typed = plan.withColumns(
         {
@@ -48,7 +52,7 @@ def plan_lines(plan: DataFrame, weeks_per_month: int = WEEKS_PER_MONTH, carry_mo
         }
     )
     if carry_monthly_cost:
-        filled = forward_fill(typed, list(SHEET_KEY), "plan_row", "_weekly", "weekly_planned_cost")
+        filled = forward_fill(typed, list(sheet_key), "plan_row", "_weekly", "weekly_planned_cost", tie_cols=tie_cols)
     else:
         filled = typed.withColumnRenamed("_weekly", "weekly_planned_cost")
     return filled.select(*PLAN_LINE_COLUMNS, *[c for c in plan.columns if c not in PLAN_LINE_COLUMNS and c != "month_planned_cost"], "month_planned_cost")

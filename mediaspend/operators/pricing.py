@@ -18,6 +18,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mediaspend.functions.dates import ordinal_week, week_index, week_year
+
 # The six cost methods a plan line can be priced by, spelled exactly.
 KNOWN_METHODS = ("CPMV", "CPM", "CPCV", "Flat", "CPA", "Free")
 
@@ -28,6 +30,18 @@ def _flat() -> Column:
     return F.when(billable > 0, per_week).when(billable <= 0, F.lit(0.0))
 
 
+def flat_by_touched_week() -> Column:
+    """The fee in equal parts over the ordinal weeks that hold a day of the
+    flight, whichever of its dates comes first; charged only in weeks with
+    verified impressions, and null then when a flight date is missing. Reads
+    ``flight_start``, ``flight_end``, ``week_year`` and ``week`` as well."""
+    start, end = F.col("flight_start"), F.col("flight_end")
+    first, last = (week_index(week_year(d), ordinal_week(d)) for d in (F.least(start, end), F.greatest(start, end)))
+    touched = week_index("week_year", "week").between(first, last)
+    fee = F.when(touched, F.col("total_planned_cost") / (last - first + 1)).otherwise(F.lit(0.0))
+    return F.when(F.col("billable") > 0, F.when(start.isNotNull() & end.isNotNull(), fee)).otherwise(F.lit(0.0))
+
+
 def rules() -> dict[str, Column]:
     """All pricing rules, by method name."""
     return {

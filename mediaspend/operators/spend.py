@@ -24,14 +24,15 @@ Two evaluation strategies give identical results:
   not depend on partitioning.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mediaspend.functions.sums import money, to_money
 from mediaspend.operators.delivery import align_feeds
-from mediaspend.operators.pricing import KNOWN_METHODS, price, price_status, rule_set
+from mediaspend.operators.pricing import KNOWN_METHODS, flat_by_touched_week, price, price_status, rule_set
 from mediaspend.session import stored
 
 KEY = ["advertiser", "code", "week_year", "week"]
@@ -55,6 +56,8 @@ class Profile:
     fill_plan:      null rate and total count 0.
     unmatched_null: a line whose code has no delivery that week sees null
                     metrics (instead of the zero-filled ones).
+    flat_by_flight: Flat fees are spread over the weeks that the flight
+                    touches instead of its week difference.
     """
 
     name: str
@@ -69,10 +72,12 @@ class Profile:
     null_codes: bool = True
     fill_plan: bool = False
     unmatched_null: bool = False
+    flat_by_flight: bool = False
 
     @property
     def rules(self) -> dict[str, Column]:
-        return rule_set(self.methods)
+        chosen = rule_set(self.methods)
+        return chosen | {"Flat": flat_by_touched_week()} if self.flat_by_flight else chosen
 
 
 BASE = Profile(
@@ -80,6 +85,7 @@ BASE = Profile(
     methods=("CPMV", "Flat", "Free"),
     dropped=("CPM", "CPCV", "CPA"),
 )
+FLIGHT = replace(BASE, name="flight", flat_by_flight=True)
 CPA = Profile(
     name="cpa",
     methods=("CPMV", "Flat", "Free", "CPA"),
@@ -219,15 +225,19 @@ def supplier_spend_from_grid(grid: DataFrame, profile: Profile) -> DataFrame:
     return _finish(agg, profile)
 
 
-def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile, by: str = "supplier") -> DataFrame:
+def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile, by: str = "supplier",
+                        weeks: DataFrame | None = None) -> DataFrame:
     """Supplier-week spend without building the line x week grid.
 
     ``by`` names the plan column the lines are grouped on (the supplier for
-    spend reports; the cost method for a method breakdown).
+    spend reports; the cost method for a method breakdown). ``weeks`` holds
+    the advertisers' weeks to report, if not those of ``delivery``; no
+    delivery may lie outside them.
     """
     rules = profile.rules
     scoped = scoped_lines(lines, profile)
-    with_idle = scoped.withColumns(_idle_metrics(profile)).withColumn("_idle", price(rules)).drop(*METRICS)
+    no_week = {c: F.lit(None).cast("int") for c in WEEK}  # an idle price is the same in every week
+    with_idle = scoped.withColumns(_idle_metrics(profile) | no_week).withColumn("_idle", price(rules)).drop(*METRICS, *WEEK)
 
     idle = F.col("_idle")
     idle_stats = with_idle.groupBy("advertiser", by).agg(
@@ -235,7 +245,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         F.sum(idle.isNull().cast("int")).alias("_nulls"),
         F.sum(idle.isNotNull().cast("int")).alias("_vals"),
     )
-    weeks = delivery_weeks(delivery)
+    weeks = delivery_weeks(delivery) if weeks is None else weeks
     skeleton = idle_stats.join(weeks, "advertiser").withColumn("_matched", F.lit(0))
 
     d = delivery.select(
@@ -243,7 +253,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         "billable_impressions", F.col("impressions").alias("_d_impr"), "video_completions",
     ).withColumnRenamed("_d_impr", "impressions")
     line_cols = ["advertiser", "supplier", by, "code", "cost_method", "rate", "total_planned_cost",
-                 "flight_week_diff", "weekly_planned_cost", "_idle"]
+                 "flight_start", "flight_end", "flight_week_diff", "weekly_planned_cost", "_idle"]
     lines_side = with_idle.select(*dict.fromkeys(line_cols))
     code_cond = lines_side["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else lines_side["code"] == d["_d_code"]
     delivered = lines_side.join(d, (lines_side["advertiser"] == d["_d_adv"]) & code_cond, "inner")
@@ -282,3 +292,14 @@ def _finish(agg: DataFrame, profile: Profile, has_vals: bool = False) -> DataFra
     if not profile.strict_spend:
         cols.append(F.when(F.col("_matched") > 0, F.col("week")).cast("int").alias("matched_week"))
     return agg.select(*cols)
+
+
+def side_by_side(reports: dict[str, DataFrame]) -> DataFrame:
+    """Supplier-week spend of several reports as one column each, by one
+    aggregate, in which null suppliers meet as well."""
+    keys = ["advertiser", "supplier", *WEEK]
+    parts = [
+        df.select(*keys, *[(F.col("spend") if n == name else F.lit(None).cast("double")).alias(n) for n in reports])
+        for name, df in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*[F.max(n).alias(n) for n in reports])

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from mediaspend.functions.dates import ordinal_week, ordinal_week_bounds
 from mediaspend.functions.numbers import ratio
-from mediaspend.functions.sums import money, to_money
-from mediaspend.operators.delivery import align_feeds
+from mediaspend.functions.sums import money, money_sum, to_money
+from mediaspend.operators.delivery import site_code_weeks
 from mediaspend.plans.inputs import Inputs
 from mediaspend.plans.spend import spend_base
 
@@ -92,45 +92,25 @@ def weekly_spend_forecast_backtest(spark: SparkSession, data_dir: str, holdout_w
     return agg.withColumn("wape", ratio(F.col("_abs_error"), F.col("actual"))).drop("_abs_error")
 
 
-def _code_sites(ad: DataFrame) -> DataFrame:
-    counts = ad.groupBy("advertiser", "p_code", "site").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("advertiser", "p_code").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("site").alias("site"))).getField("site").alias("site")
-    )
-
-
-def site_billable_rates(ad: DataFrame, ver: DataFrame) -> DataFrame:
-    """Per advertiser and site: verified-to-served ratio over the code-weeks
-    present in both feeds (the fitted rate)."""
-    key = ["advertiser", "p_code", "week_year", "week"]
-    weekly = align_feeds(ad, ver, key, ad_metrics=("impressions",), strict=False)
-    both = weekly.where(F.col("in_adserver") & F.col("in_verification")).join(_code_sites(ad), ["advertiser", "p_code"])
-    agg = both.groupBy("advertiser", "site").agg(
+def site_billable_rates(weeks: DataFrame, by: tuple[str, ...] = ("advertiser", "site")) -> DataFrame:
+    """Verified-to-served ratio per advertiser and site over the code-weeks
+    present in both feeds (see ``site_code_weeks``)."""
+    agg = weeks.where(F.col("in_adserver") & F.col("in_verification")).groupBy(*by).agg(
         F.sum("impressions").alias("served"), F.sum("billable_impressions").alias("billable"),
         F.countDistinct("p_code").alias("codes"),
     )
     return agg.withColumn("rate", ratio(F.col("billable").cast("double"), F.col("served")))
 
 
-def _feeds(spark: SparkSession, data_dir: str):
-    inp = Inputs(spark, data_dir)
-    ad = inp.adserver.where(F.col("date").isNotNull() & F.col("p_code").isNotNull())
-    ver = inp.verification.where(F.col("date").isNotNull() & F.col("p_code").isNotNull())
-    return ad, ver
-
-
 def billable_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated billable impressions for served placement codes the
     verification feed never reports, per code and ordinal week, from the
     site's fitted verified-to-served rate."""
-    ad, ver = _feeds(spark, data_dir)
-    rates = site_billable_rates(ad, ver)
-    verified = ver.select("advertiser", "p_code").distinct()
-    missing = ad.join(verified, ["advertiser", "p_code"], "left_anti")
-    weekly = missing.groupBy("advertiser", "p_code", "week_year", "week").agg(F.sum("impressions").alias("impressions"))
-    out = weekly.join(_code_sites(ad), ["advertiser", "p_code"]).join(
-        rates.select("advertiser", "site", "rate"), ["advertiser", "site"], "left"
-    )
+    inp = Inputs(spark, data_dir)
+    weeks = site_code_weeks(inp.adserver, inp.verification)
+    verified = weeks.where("in_verification").select("advertiser", "p_code").distinct()
+    missing = weeks.join(verified, ["advertiser", "p_code"], "left_anti")
+    out = missing.join(site_billable_rates(weeks).select("advertiser", "site", "rate"), ["advertiser", "site"], "left")
     return out.select("advertiser", "site", "p_code", "week_year", "week", "impressions", "rate",
                       F.round(F.col("impressions") * F.col("rate")).cast("long").alias("estimated_billable"))
 
@@ -140,18 +120,39 @@ def billable_rate_holdout(spark: SparkSession, data_dir: str, holdout_share: flo
     code; rates fitted on the rest predict the held-out codes' verified
     totals. One row per advertiser and site with actual, predicted and the
     absolute percentage error."""
-    ad, ver = _feeds(spark, data_dir)
+    inp = Inputs(spark, data_dir)
+    weeks = site_code_weeks(inp.adserver, inp.verification)
     bucket = (F.pmod(F.xxhash64("advertiser", "p_code"), F.lit(1000)) < int(holdout_share * 1000))
-    fit = site_billable_rates(ad.where(~bucket), ver.where(~bucket))
-    key = ["advertiser", "p_code", "week_year", "week"]
-    held = align_feeds(ad.where(bucket), ver.where(bucket), key, ad_metrics=("impressions",), strict=False)
-    held = held.where(F.col("in_adserver") & F.col("in_verification")).join(_code_sites(ad), ["advertiser", "p_code"])
-    scored = held.join(fit.select("advertiser", "site", "rate"), ["advertiser", "site"])
-    agg = scored.groupBy("advertiser", "site").agg(
+    held = weeks.where(bucket & F.col("in_adserver") & F.col("in_verification"))
+    rates = site_billable_rates(weeks.where(~bucket)).select("advertiser", "site", "rate")
+    agg = held.join(rates, ["advertiser", "site"]).groupBy("advertiser", "site").agg(
         F.sum("billable_impressions").alias("actual"),
         F.sum(F.col("impressions") * F.col("rate")).alias("predicted"),
     )
     return agg.withColumn("abs_pct_error", ratio(F.abs(F.col("predicted") - F.col("actual")), F.col("actual")))
 
 
+def unverified_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend that weekly reports miss because served CPMV placements have no
+    verification rows yet.
 
+    ``full_spend`` bills every served impression of these lines;
+    ``estimated_spend`` bills the share that verification usually leaves of
+    the site's impressions, across advertisers. A site without history takes
+    the share of all sites, and 1 when neither feed has any.
+    """
+    inp = Inputs(spark, data_dir)
+    weeks = site_code_weeks(inp.adserver, inp.verification)
+    share = F.least(F.greatest("rate", F.lit(0.0)), F.lit(1.0)).alias("share")
+    known = site_billable_rates(weeks, by=("site",)).where(F.col("rate").isNotNull()).select("site", share)
+    overall = site_billable_rates(weeks, by=()).select(share).first()["share"]
+    unverified = weeks.where(~F.col("in_verification") & F.col("served_complete") & (F.col("impressions") > 0))
+    lines = inp.plan_for(()).where((F.col("cost_method") == "CPMV") & F.col("rate").isNotNull())
+    missed = lines.select("advertiser", "p_code", "supplier", "rate").join(unverified, ["advertiser", "p_code"])
+    missed = missed.join(known, "site", "left")
+    full = F.col("impressions") / 1000 * F.col("rate")
+    return missed.groupBy("advertiser", "supplier", "week_year", "week").agg(
+        F.count(F.lit(1)).alias("lines"),
+        money_sum(full).alias("full_spend"),
+        money_sum(full * F.coalesce("share", F.lit(1.0 if overall is None else overall))).alias("estimated_spend"),
+    )

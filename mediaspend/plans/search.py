@@ -52,8 +52,10 @@ def search_tactic_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     join sees one row per campaign and week rather than one per day.
     """
     weekly = search_campaign_weekly(spark, data_dir)
-    lookup = Inputs(spark, data_dir).raw("campaign_tactics").select("advertiser", "campaign", "tactic")
-    tagged = weekly.join(lookup, ["advertiser", "campaign"], "left")
+    lookup = Inputs(spark, data_dir).raw("campaign_tactics").select(
+        F.col("advertiser").alias("_adv"), F.col("campaign").alias("_campaign"), "tactic")
+    same = (F.col("advertiser") == F.col("_adv")) & F.col("campaign").eqNullSafe(F.col("_campaign"))
+    tagged = weekly.join(lookup, same, "left")
     totals = _strict_totals(tagged.groupBy("advertiser", "week_year", "week", "tactic"))
     start, end = ordinal_week_bounds("week_year", "week")
     return _cpc(totals).withColumns({"start_date": start, "end_date": end}).select(

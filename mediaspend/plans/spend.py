@@ -43,6 +43,19 @@ def spend_cpa(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_week_dates(_spend(spark, data_dir, sp.CPA)).select(*DATED_COLUMNS)
 
 
+def spend_flight_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """spend_base with Flat fees spread over the weeks that a flight touches,
+    so that a line billed in each of them adds up to its total, beside
+    spend_base's own spend (``week_difference_spend``)."""
+    inp = Inputs(spark, data_dir)
+    delivery = sp.weekly_delivery(inp.adserver, inp.verification, sp.BASE)
+    lines = inp.plan_for(sp.BASE.methods)
+    return sp.side_by_side({
+        "spend": sp.supplier_week_spend(lines, delivery, sp.FLIGHT),
+        "week_difference_spend": sp.supplier_week_spend(lines, delivery, sp.BASE),
+    })
+
+
 def spend_video(spark: SparkSession, data_dir: str) -> DataFrame:
     """spend_base plus CPM on served impressions and CPCV on completed views.
 

@@ -39,6 +39,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("total_planned_cost", D), ("flight_start", S), ("flight_end", S),
         ("campaign_start", DT), ("campaign_end", DT), ("month_planned_cost", S),
     ),
+    "plan_versions": _schema(
+        ("advertiser", S), ("source_file", S), ("version", I), ("saved_at", TS), ("line_id", L), ("sheet", S),
+        ("plan_row", I), ("name", S), ("placement_number", S), ("supplier", S), ("cost_method", S), ("rate", D),
+        ("total_planned_cost", D), ("flight_start", S), ("flight_end", S), ("campaign_start", DT),
+        ("campaign_end", DT), ("month_planned_cost", S),
+    ),
     "search_a_daily": _schema(
         ("advertiser", S), ("day", DT), ("account", S), ("campaign", S), ("impressions", L),
         ("clicks", L), ("cost", D),

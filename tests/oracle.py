@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "adserver_daily", "verification_daily", "media_plan", "search_a_daily", "search_b_daily",
+    "adserver_daily", "verification_daily", "media_plan", "plan_versions", "search_a_daily", "search_b_daily",
     "campaign_tactics", "report_exports",
 )
 

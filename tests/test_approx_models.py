@@ -5,6 +5,7 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
+from mediaspend.operators.delivery import site_code_weeks
 from mediaspend.plans import approx, models, spend
 from mediaspend.plans.inputs import Inputs
 
@@ -86,8 +87,7 @@ def test_billable_rates_match_brute_force(spark, sf001):
     both = both.merge(site, on=["advertiser", "p_code"])
     want = both.groupby(["advertiser", "site"]).agg(s=("impressions", "sum"), b=("billable_impressions", "sum"))
     got = {(r.advertiser, r.site): r.rate for r in models.site_billable_rates(
-        inp.adserver.where("date IS NOT NULL AND p_code IS NOT NULL"),
-        inp.verification.where("date IS NOT NULL AND p_code IS NOT NULL")).collect()}
+        site_code_weeks(inp.adserver, inp.verification)).collect()}
     for (adv, s), r in want.iterrows():
         assert math.isclose(got[(adv, s)], r.b / r.s, rel_tol=1e-12)
     est = models.billable_rate_model(spark, sf001).toPandas()
