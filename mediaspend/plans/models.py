@@ -3,39 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-from mediaspend.functions.dates import ordinal_week, ordinal_week_bounds
+from mediaspend.functions.dates import ordinal_week, ordinal_week_bounds, week_index
 from mediaspend.functions.numbers import ratio
 from mediaspend.functions.sums import money, money_sum, to_money
 from mediaspend.operators.delivery import site_code_weeks
 from mediaspend.plans.inputs import Inputs
 from mediaspend.plans.spend import spend_base
+from mediaspend.session import stored
 
 HORIZON_WEEKS = 4
-HISTORY_WEEKS = 4
+WEEKLY_DECAY = 0.25
 
 
 def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_WEEKS,
-                          history: int = HISTORY_WEEKS, holdout_weeks: int = 0) -> DataFrame:
+                          decay: float = WEEKLY_DECAY) -> DataFrame:
     """Forecast of each supplier's spend in the weeks after the advertiser's
     last delivery week.
 
-    The forecast for a future week is the supplier's mean non-null weekly
-    spend over its last ``history`` delivery weeks, charged only when at
-    least one of its plan lines has a valid flight covering that week (0
-    otherwise). One row per advertiser, supplier and future week
-    (``horizon`` weeks), with the lines in flight and the weeks averaged.
-    ``holdout_weeks`` > 0 forecasts as of that many delivery weeks before
-    each advertiser's last one (used by the backtest).
+    The forecast for a future week is the mean of the supplier's non-null
+    weekly spend, in which a week weighs ``decay`` times as much as the week
+    after it, charged only when at least one of its plan lines has a valid
+    flight covering the future week (0 otherwise). One row per advertiser,
+    supplier and future week (``horizon`` weeks), with the lines in flight
+    and the weeks averaged.
     """
-    inp = Inputs(spark, data_dir)
-    base = _history(spend_base(spark, data_dir), holdout_weeks)
-    recent = Window.partitionBy("advertiser", "supplier").orderBy(F.col("week_year").desc(), F.col("week").desc())
-    last = base.withColumn("_rn", F.row_number().over(recent)).where(F.col("_rn") <= history)
-    level = last.groupBy("advertiser", "supplier").agg(
-        money(F.avg(to_money("spend"))).alias("recent_mean"), F.count("spend").alias("weeks_used"),
-    )
+    base = stored(spend_base(spark, data_dir), "weekly_spend")
+    return _forecast(base, Inputs(spark, data_dir).plan_for(()), horizon, decay)
+
+
+def _forecast(base: DataFrame, plan: DataFrame, horizon: int, decay: float) -> DataFrame:
     last_week = base.groupBy("advertiser").agg(F.max(F.struct("week_year", "week")).alias("_w"))
+    age = week_index("_w.week_year", "_w.week") - week_index("week_year", "week")
+    aged = base.join(last_week, "advertiser").withColumn("_weight", F.pow(F.lit(decay), age))
+    level = aged.groupBy("advertiser", "supplier").agg(
+        ratio(F.sum(F.col("spend") * F.col("_weight")), F.sum(F.when(F.col("spend").isNotNull(), F.col("_weight")))).alias("recent_mean"),
+        F.count("spend").alias("weeks_used"),
+    )
     start, _ = ordinal_week_bounds(F.col("_w.week_year"), F.col("_w.week"))
     future = last_week.select(
         "advertiser", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"), start.alias("_s")
@@ -45,7 +48,7 @@ def weekly_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = HOR
     )
     ws, we = ordinal_week_bounds("week_year", "week")
     future = future.withColumns({"_ws": ws, "_we": we})
-    lines = inp.plan_for(()).where(F.col("flight_start").isNotNull() & F.col("flight_end").isNotNull()).select(
+    lines = plan.where(F.col("flight_start").isNotNull() & F.col("flight_end").isNotNull()).select(
         "advertiser", "supplier", "flight_start", "flight_end"
     )
     grid = level.join(future, "advertiser")
@@ -75,13 +78,14 @@ def _history(base: DataFrame, holdout_weeks: int) -> DataFrame:
 
 
 def weekly_spend_forecast_backtest(spark: SparkSession, data_dir: str, holdout_weeks: int = HORIZON_WEEKS,
-                                   history: int = HISTORY_WEEKS) -> DataFrame:
+                                   decay: float = WEEKLY_DECAY) -> DataFrame:
     """Held-out accuracy of the forecast: forecasts made ``holdout_weeks``
     delivery weeks before the end, against the actual weekly spend of the
     weeks that followed. One row per advertiser: compared rows, actual and
     forecast totals, and the weighted absolute percentage error."""
-    forecast = weekly_spend_forecast(spark, data_dir, holdout_weeks, history, holdout_weeks)
-    actual = spend_base(spark, data_dir).where(F.col("spend").isNotNull())
+    base = stored(spend_base(spark, data_dir), "weekly_spend")
+    forecast = _forecast(_history(base, holdout_weeks), Inputs(spark, data_dir).plan_for(()), holdout_weeks, decay)
+    actual = base.where(F.col("spend").isNotNull())
     pairs = forecast.join(actual, ["advertiser", "supplier", "week_year", "week"])
     agg = pairs.groupBy("advertiser").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -50,14 +50,15 @@ def test_top_placements_complete_and_exact(spark, sf01):
 
 
 def test_forecast_matches_brute_force(spark, sf001):
-    got = models.weekly_spend_forecast(spark, sf001, horizon=3, history=2).toPandas()
+    got = models.weekly_spend_forecast(spark, sf001, horizon=3, decay=0.5).toPandas()
     base = spend.spend_base(spark, sf001).toPandas()
     lines = Inputs(spark, sf001).plan.select("advertiser", "supplier", "flight_start", "flight_end").toPandas()
     last = base[["week_year", "week"]].apply(tuple, axis=1).max()
     start = pd.Timestamp(last[0], 1, 1) + pd.Timedelta(days=7 * (last[1] - 1))
     for (adv, sup), g in base.groupby(["advertiser", "supplier"], dropna=False):
-        recent = g.sort_values(["week_year", "week"], ascending=False).head(2)["spend"].dropna()
-        mean = recent.mean() if len(recent) else None
+        priced = g.dropna(subset=["spend"])
+        weights = 0.5 ** ((last[0] - priced.week_year) * 53 + last[1] - priced.week)
+        mean = (priced.spend * weights).sum() / weights.sum() if len(priced) else None
         for h in (1, 2, 3):
             d = (start + pd.Timedelta(days=7 * h)).date()
             wy, w = d.year, (d.timetuple().tm_yday - 1) // 7 + 1
@@ -103,7 +104,7 @@ def test_forecast_backtest_scores_held_out_weeks(spark, sf01):
     assert scores
     for r in scores:
         assert r.rows > 0 and r.actual is not None and r.forecast is not None
-        assert r.wape is None or r.wape >= 0
+        assert r.wape is None or 0 <= r.wape < 1, "worse than forecasting no spend"
     history = models._history(spend.spend_base(spark, sf01), 4)
     full = spend.spend_base(spark, sf01)
     weeks = full.select("advertiser", "week_year", "week").distinct().count()
