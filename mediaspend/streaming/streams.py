@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from mediaspend.functions.numbers import ratio
 from mediaspend.operators.delivery import adserver_keyed, verification_keyed
 from mediaspend.operators.plan import plan_lines
-from mediaspend.session import run_dir
+from mediaspend.session import run_dir, stored
 from mediaspend.sources.tables import read_table, read_table_stream
 from mediaspend.streaming import delivery_state as ds
 from mediaspend.streaming.table import VersionedTable, upsert
@@ -44,10 +44,12 @@ def _upsert_sink(table: VersionedTable, key: list[str], finish=None):
     """foreachBatch function: replace the batch's keys in the table.
 
     The version written is the batch id and the base is the newest version
-    before it, so a replayed batch produces the same version again.
+    before it, so a replayed batch produces the same version again. The
+    batch's totals are written once first, as both its keys and its rows are
+    needed and the streaming aggregation would run for each.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
+        rows = stored(finish(batch) if finish else batch, "stream_batch")
         base = table.read(table.latest(before=batch_id))
         table.write(upsert(base, rows, key), batch_id)
 
@@ -118,11 +120,10 @@ def spend_refresh_query(ad: DataFrame, ver: DataFrame, lines: DataFrame, state:
     rows = ds.tagged_rows(adserver_keyed(ad), verification_keyed(ver))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = ds.components(batch)
+        new = stored(ds.components(batch), "stream_batch")
         merged = ds.merge_components(state.read(state.latest(before=batch_id)), new)
         state.write(merged, batch_id)
-        stored = state.read(batch_id)
-        repriced = ds.spend_of_weeks(stored, ds.touched_weeks(new), lines)
+        repriced = stored(ds.spend_of_weeks(state.read(batch_id), ds.touched_weeks(new), lines), "stream_batch")
         spend.write(upsert(spend.read(spend.latest(before=batch_id)), repriced, ds.SPEND_KEY), batch_id)
 
     return _start(rows, sink, checkpoint, available_now, mode="append")
