@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept, and returns documents
-with the same columns; the last returns the packed pieces. Between stages the
-documents are written to the shared folder, so a stage can be run again alone.
+with the same columns; the mixture adds their slot in it, and the last returns the
+packed pieces. Between stages the documents are written to the shared folder, so a
+stage can be run again alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from mediaspend.llm import exact_dedup, language_id, mixing, near_duplicates, pa
 from mediaspend.llm.corpus import documents, stored
 from mediaspend.llm.queries import TOKENIZER
 
+SLOT = "mixture_slot"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without a single letter."""
@@ -32,12 +35,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in the order of the source mixture."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, SLOT)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return packing.pack(docs, TOKENIZER)
+    """Pack the documents into training sequences, in the order of the mixture."""
+    return packing.pack(docs, TOKENIZER, slot=SLOT)
 
 
 STAGES = [

@@ -131,10 +131,12 @@ def mix(
     )
 
 
-def in_mixed_order(docs: DataFrame) -> DataFrame:
+def in_mixed_order(docs: DataFrame, slot: str | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with all its columns, laid out in the order of the mixture: file
-    by file and row by row. Documents without an id come first."""
-    places = mix(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "place")).alias("_at"))
+    by file and row by row. Documents without an id come first. Readers need not
+    keep that order, so a column named ``slot`` can hold each document's slot."""
+    places = mix(docs, block_chars=block_chars).groupBy(F.col("doc_id").alias("_id")).agg(F.min(F.struct("slot", "place")).alias("_at"))
     rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").alias("_row_id"))
     placed = rows.join(places, F.col("_row_id") == F.col("_id"), "left").select("_row", "_at")
-    return placed.repartitionByRange("_at").sortWithinPartitions("_at").select("_row.*")
+    found = [] if slot is None else [F.col("_at.slot").alias(slot)]
+    return placed.repartitionByRange("_at").sortWithinPartitions("_at").select("_row.*", *found)

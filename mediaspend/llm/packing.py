@@ -7,6 +7,10 @@ sequences that are nearly full are finished, and the others are merged with
 those of other tasks as whole items, round after round, until nothing is gained.
 A task holds at most ``ITEMS_PER_TASK`` items, however large the corpus is.
 
+Documents can have a slot that puts them in order, such as that of a mixture.
+Then only pieces from the same few consecutive slots share sequences, and these
+are numbered in the order of their slots.
+
 Null and empty texts have the closing id alone. Repeated rows are packed each.
 """
 
@@ -21,16 +25,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mediaspend.llm.corpus import map_batches, stored, texts
+from mediaspend.llm.corpus import map_batches, stored
 
 LENGTH = 2048
 CLOSING_ID = 0
 NEARLY_FULL = 0.998
 ITEMS_PER_TASK = 50_000
 CACHED_CHUNKS = 1_000_000
+SLOTS_TOGETHER = 8  # consecutive slots whose pieces share sequences
 
-_PIECE = "doc_id: long, piece: int, start: long, length: int, ids_crc32: long"
-_BINS = f"filled int, pieces array<struct<{_PIECE}>>"
+_PIECE = "doc_id: long, piece: int, start: long, length: int, ids_crc32: long, slot: long"
+_BINS = f"slot long, filled int, pieces array<struct<{_PIECE}>>"
 
 
 # A dot or comma after another sign, which belongs to one run with it.
@@ -125,7 +130,16 @@ def best_fit(items: Iterable[tuple[int, list]], length: int = LENGTH) -> list[tu
 
 def _columns(bins: list[tuple[int, list]]) -> dict:
     names = [f.split(":")[0] for f in _PIECE.split(", ")]
-    return {"filled": [b[0] for b in bins], "pieces": [[dict(zip(names, p)) for p in b[1]] for b in bins]}
+    return {
+        "slot": [min(p[-1] for p in b[1]) for b in bins],
+        "filled": [b[0] for b in bins],
+        "pieces": [[dict(zip(names, p)) for p in b[1]] for b in bins],
+    }
+
+
+def _packed_apart(groups: dict[int, list], length: int) -> list[tuple[int, list]]:
+    """The bins of each group, which share none."""
+    return [b for items in groups.values() for b in best_fit(items, length)]
 
 
 def _tokenised(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
@@ -133,45 +147,59 @@ def _tokenised(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
 
     def step(batches):
         encoder = _encoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
-        short: list[tuple[int, list]] = []
+        short: dict[int, list] = {}
+        held = 0
         for batch in batches:
             full = []
             for at in range(0, len(batch["text"]), 500):
                 ids_of = encoder.encode(batch["text"][at : at + 500])
-                for doc_id, ids in zip(batch["doc_id"][at : at + 500], ids_of):
+                for doc_id, slot, ids in zip(batch["doc_id"][at : at + 500], batch["slot"][at : at + 500], ids_of):
                     ids = np.append(ids, np.uint32(CLOSING_ID)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), length)):
                         part = ids[start : start + length]
-                        item = (len(part), [(doc_id, piece, start, len(part), zlib.crc32(part.tobytes()))])
-                        (full if len(part) == length else short).append(item)
-            if len(short) >= ITEMS_PER_TASK:
-                full += best_fit(short, length)
-                short = []
+                        item = (len(part), [(doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), slot)])
+                        if len(part) == length:
+                            full.append(item)
+                        else:
+                            short.setdefault(slot // SLOTS_TOGETHER, []).append(item)
+                            held += 1
+            if held >= ITEMS_PER_TASK:
+                full += _packed_apart(short, length)
+                short, held = {}, 0
             yield _columns(full)
-        yield _columns(best_fit(short, length))
+        yield _columns(_packed_apart(short, length))
 
-    return map_batches(texts(docs), step, _BINS)
+    return map_batches(docs, step, _BINS)
 
 
 def _merged(bins: DataFrame, length: int) -> DataFrame:
     def step(batches):
-        items = [
-            (filled, [tuple(p.values()) for p in pieces])
-            for batch in batches
-            for filled, pieces in zip(batch["filled"], batch["pieces"])
-        ]
-        yield _columns(best_fit(items, length))
+        items: dict[int, list] = {}
+        held = 0
+        for batch in batches:
+            for slot, filled, pieces in zip(batch["slot"], batch["filled"], batch["pieces"]):
+                items.setdefault(slot // SLOTS_TOGETHER, []).append((filled, [tuple(p.values()) for p in pieces]))
+            held += len(batch["slot"])
+            if held >= 2 * ITEMS_PER_TASK:  # far more than its share, as when very many have no slot
+                yield _columns(_packed_apart(items, length))
+                items, held = {}, 0
+        yield _columns(_packed_apart(items, length))
 
     return map_batches(bins, step, _BINS)
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, slot: str | None = None) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start`` in its document,
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` in the sequence.
 
     ``tokenizer`` is the path of a tokenizer file; a relative one is looked up
     in the folder that ``TOKENIZER_DIR`` names on each machine.
+
+    ``slot`` names a column of whole numbers from 0 on; ``sequence_id`` then
+    rises with the first slot in a sequence. Documents without one come first.
     """
+    place = F.lit(0) if slot is None else F.coalesce(F.col(slot), F.lit(-1))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), place.cast("long").alias("slot"))
     bins = stored(_tokenised(docs, tokenizer, length), "packing/round")
     is_open = F.col("filled") < int(NEARLY_FULL * length)
     finished = bins.where(~is_open)
@@ -179,10 +207,11 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     n = left.count()
     while n > 1:
         tasks = -(-n // ITEMS_PER_TASK)
-        bins = stored(_merged(left.repartition(tasks), length), "packing/round")
+        near = [] if slot is None else [F.floor(F.col("slot") / SLOTS_TOGETHER)]
+        bins = stored(_merged(left.repartition(tasks, *near), length), "packing/round")
         finished = finished.unionByName(bins.where(~is_open))
         left, before, n = bins.where(is_open), n, bins.where(is_open).count()
-        if tasks == 1 or n > 0.98 * before:
+        if slot is not None or tasks == 1 or n > 0.98 * before:
             break
 
     def step(batches):
@@ -191,12 +220,18 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
             for sequence, pieces in zip(batch["sequence_id"], batch["pieces"]):
                 offset = 0
                 for p in pieces:
-                    rows.append((*p.values(), sequence, offset))
+                    rows.append((*list(p.values())[:-1], sequence, offset))
                     offset += p["length"]
             yield dict(zip(names, zip(*rows) if rows else [[]] * len(names)))
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    numbered = finished.unionByName(left).select(F.monotonically_increasing_id().alias("sequence_id"), "pieces")
+    packed = finished.unionByName(left)
+    if slot is not None:
+        order = ["slot", F.xxhash64("pieces")]
+        packed = packed.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = packed.select(F.monotonically_increasing_id().alias("sequence_id"), "pieces")
+    if slot is not None:  # the ranges are sampled anew each time they are computed
+        numbered = stored(numbered, "packing/numbered")
     return map_batches(
         numbered, step,
         "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",

@@ -1,10 +1,13 @@
 import os
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 
+import corpus_pipeline
 from mediaspend.llm import mixing, packing, tool_calls
+from mediaspend.llm.corpus import stored
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -44,6 +47,22 @@ def test_packing_is_whole_and_tight(corpus):
     assert packing.pack(corpus([]), TOKENIZER).count() == 0
 
 
+def test_first_sequences_hold_the_sources_in_their_weights(spark, corpus, monkeypatch):
+    # Two sources with equally much text, in long and in short documents.
+    monkeypatch.setattr(mixing, "in_mixed_order", partial(mixing.in_mixed_order, block_chars=20_000))
+    source = lambda i: "short" if i % 11 else "long"
+    docs = corpus([(i, "dog " * 90 if i % 11 else "cat " * 900) for i in range(1, 3_521)], source=source).repartition(5)
+    mixed = stored(corpus_pipeline.mixed_sources(spark, docs, ""), "test/mixed")
+    pieces = corpus_pipeline.packed(spark, mixed, "").collect()
+    assert sorted(r["doc_id"] for r in pieces) == list(range(1, 3_521))
+    ids = sorted({r["sequence_id"] for r in pieces})
+    for part in (4, 3, 2):
+        early = [r for r in pieces if r["sequence_id"] < ids[len(ids) // part]]
+        long = sum(r["length"] for r in early if source(r["doc_id"]) == "long")
+        assert abs(long / sum(r["length"] for r in early) - 0.5) < 0.1
+    assert len(ids) <= 1.05 * len(packing.best_fit([(r["length"], [r]) for r in pieces]))
+
+
 def test_schedule_stays_within_one_block():
     draw = random.Random(5)
     for _ in range(200):
