@@ -7,11 +7,15 @@ it, are bitwise operations on the ledger that never read a text again.
 
 Null and empty texts have no words: all their counts are 0 and they fail
 ``few_words``.
+
+Words are what stands between blanks. Chinese, Japanese, Thai and some other
+scripts have none between words, so prose rules count their characters too.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,21 +25,23 @@ from mediaspend.llm.corpus import map_batches, texts
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words",
-    "n_letters", "n_capitals", "n_letter_words",
+    "n_letters", "n_capitals", "n_letter_words", "n_unspaced",
 )
 REPEAT_WINDOW = 5
+DISTINCT_WINDOW = 5000  # distinct words are counted anew after so many words
 
 # The rules in bit order; new ones go to the end, so that old ledgers stay readable.
 # Each is the condition under which a document fails.
 RULES: dict[str, str] = {
-    "few_words": "n_words < 10",
+    "few_words": "n_words + n_unspaced < 10",
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
-    "symbols": "10 * n_symbols > n_words",
+    "symbols": "10 * n_symbols > n_words + n_unspaced",
     "repeated_lines": "n_dup_lines >= 3 AND 10 * n_dup_lines > 4 * n_lines",
     "capitals": "n_words >= 10 AND 10 * n_capitals > 4 * n_letters",
-    "few_distinct_words": "n_words >= 50 AND n_words <= 5000 AND 10 * n_distinct_words < 2 * n_words",
+    "few_distinct_words": "n_words >= 50 AND 10 * n_distinct_words < 2 * n_words",
     "no_letters": "10 * n_letter_words < 6 * n_words",
-    "word_length": "word_chars > 15 * n_words OR word_chars < 2 * n_words",
+    "word_length": "word_chars - 2 * n_unspaced > 15 * n_words OR word_chars + n_unspaced < 2 * n_words",
+    "few_parts": "n_words < 10",
 }
 
 
@@ -52,12 +58,28 @@ class Policy:
         return sum(1 << list(RULES).index(r) for r in self.rules)
 
 
-BASE_POLICY = Policy("base", 1, ("few_words", "repeated_words"))
-CLEAN_PROSE = Policy("clean_prose", 1, tuple(RULES))
+BASE_POLICY = Policy("base", 1, ("few_parts", "repeated_words"))
+CLEAN_PROSE = Policy("clean_prose", 2, tuple(rule for rule in RULES if rule != "few_parts"))
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOLS = "#*$%&|<>"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Thai, Lao and Tibetan; Burmese; Khmer; Chinese and Japanese with their signs; wide forms; rare ideographs.
+_UNSPACED = (
+    (0x0E00, 0x1000), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0x3130), (0x31C0, 0xA000), (0xF900, 0xFB00),
+    (0xFF00, 0xFFA0), (0x20000, 0x323B0),
+)
+
+
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[np.ndarray, np.ndarray]:
+    """For every code point, whether it is a letter, and whether it belongs to
+    a script without blanks between words."""
+    letter = np.fromiter(map(str.isalpha, map(chr, range(0x110000))), bool, 0x110000)
+    unspaced = np.zeros(0x110000, bool)
+    for first, end in _UNSPACED:
+        unspaced[first:end] = True
+    return letter, unspaced
 
 
 def repeated_words(words: list[str], window: int = REPEAT_WINDOW) -> int:
@@ -92,20 +114,21 @@ def measure(text: str | None) -> tuple[int, ...]:
     words = _WORD.findall(text)
     if not words:
         return (0,) * len(MEASURES)
-    cased = text.replace("ß", "s")  # its capital form has two letters
-    lower, upper = cased.lower(), cased.upper()
-    if len(lower) != len(text) or len(upper) != len(text):  # so have a few rare letters
+    lower = text.lower()
+    if len(lower) != len(text):  # the small form of a rare capital is longer
         lower = "".join(c if len(x := c.lower()) != 1 else x for c in text)
-        upper = "".join(c if len(x := c.upper()) != 1 else x for c in text)
-    plain, small, large = map(_code_points, (cased, lower, upper))
-    letter = small != large
+    plain, small = map(_code_points, (text, lower))
+    letters, unspaced = _scripts()
+    letter = letters[plain]
     space = (plain == 32) | ((plain >= 9) & (plain <= 13))
     starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1])))
     lines = [line for line in text.split("\n") if _WORD.search(line)]
     return (
         len(words), len(text) - int(space.sum()), sum(map(text.count, _SYMBOLS)), len(lines),
-        len(lines) - len(set(lines)), repeated_words(words), len(set(words)), int(letter.sum()),
+        len(lines) - len(set(lines)), repeated_words(words),
+        sum(len(set(words[i : i + DISTINCT_WINDOW])) for i in range(0, len(words), DISTINCT_WINDOW)), int(letter.sum()),
         int((letter & (plain != small)).sum()), int(np.logical_or.reduceat(letter, starts).sum()),
+        int(unspaced[plain].sum()),
     )
 
 

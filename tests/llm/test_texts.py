@@ -84,6 +84,24 @@ def test_ledger_policies_and_ablation(corpus):
     assert quality_rules.ledger(docs.limit(0)).count() == 0
 
 
+def test_prose_rules_hold_at_every_length_and_in_every_script(corpus):
+    draw = random.Random(3)
+    few = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(100)]
+    many = [a + b for a in few for b in few[:50]]
+    clean = [
+        "春天来了，河边的柳树慢慢变绿。孩子们在草地上放风筝，老人坐在长椅上聊天。",
+        "朝早く起きて、庭の花に水をやりました。それから友だちと一緒に駅まで歩きました。",
+        "ذهب الأولاد إلى الحديقة في الصباح ولعبوا بالكرة حتى عادوا إلى البيت وقت الغداء",
+        "הילדים הלכו לגן בבוקר ושיחקו בכדור עד שחזרו הביתה לאכול ארוחת צהריים עם המשפחה",
+        "बच्चे सुबह बगीचे में गए और दोपहर के खाने तक गेंद से खेलते रहे फिर घर लौट आए",
+        " ".join(draw.choices(many, k=20_000)),
+    ]
+    poor = [" ".join(draw.choices(few, k=n)) for n in (5_000, 5_001, 20_000)] + ["中文", "１２３ ４５６ " * 9]
+    ledger = quality_rules.ledger(corpus(list(enumerate(clean + poor))))
+    kept = ledger.where(quality_rules.passes(quality_rules.CLEAN_PROSE)).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(len(clean)))
+
+
 def test_languages_of_held_out_texts(spark):
     # Invented words with the endings of two languages.
     draw = random.Random(4)
