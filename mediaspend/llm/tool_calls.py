@@ -16,9 +16,9 @@ Inputs, any of which may be empty and have further columns:
   the types string, integer, number, boolean, array and object
 
 Calls only need ordering within a turn, as turns are ordered already. When an id
-was answered more than once, the first result by turn, then by content, counts.
-Nothing is left out: calls and results with faults are written too, with the
-faults named.
+was answered more than once, the first result by turn, then by content, stands with
+its call, and the others in their own turns. Nothing is left out: calls and results
+with faults are written too, with the faults named.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -93,7 +93,7 @@ def _steps(calls: DataFrame) -> DataFrame:
 def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message, call and result: ``conv_id``, ``turn``, ``step``,
     ``part`` (0 message, 1 call, 2 result), ``call_id``, ``faults`` and ``json``.
-    ``conv_id``, ``turn``, ``step``, ``part`` and ``call_id`` order the transcript."""
+    ``conv_id``, ``turn``, ``step``, ``part``, ``call_id`` and ``json`` order the transcript."""
     calls = calls.select("conv_id", "turn", "call_id", "tool", "arguments", "uses")
     answers = results.groupBy(*ID).agg(
         F.min(F.struct("turn", "content")).alias("answer"), F.count("*").alias("n_answers")
@@ -132,15 +132,18 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
         F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "tool")).alias("json"),
     )
     steps = linked.groupBy(*ID).agg(F.max("step").alias("step"))
-    answered = answers.join(ids.select(*ID, "made"), ID, "left").join(steps, ID, "left").select(
-        "conv_id", F.coalesce("made.turn", "answer.turn").alias("turn"), F.coalesce("step", F.lit(0)).alias("step"),
-        F.lit(2).alias("part"), "call_id",
+    known = answers.join(ids.select(*ID, "made"), ID, "left").join(steps, ID, "left")
+    is_first = F.struct("turn", "content").eqNullSafe(F.col("answer"))
+    answered = results.select(*ID, "turn", "content").join(known, ID, "left").select(
+        "conv_id",
+        F.when(is_first, F.coalesce("made.turn", "turn")).otherwise(F.greatest("made.turn", "turn")).alias("turn"),
+        F.coalesce("step", F.lit(0)).alias("step"), F.lit(2).alias("part"), "call_id",
         F.concat(
             F.when(F.col("made").isNull(), F.array(F.lit("no_call"))).otherwise(F.array()),
             F.when(F.col("n_answers") > 1, F.array(F.lit("repeated_result"))).otherwise(F.array()),
         ).alias("faults"),
         F.to_json(
-            F.struct(F.col("answer.content").alias("content"), F.col("call_id").alias("id"), F.col("made.tool").alias("tool"))
+            F.struct("content", F.col("call_id").alias("id"), F.col("made.tool").alias("tool"))
         ).alias("json"),
     )
     return said.unionByName(made).unionByName(answered)

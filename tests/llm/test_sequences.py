@@ -99,7 +99,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "conv_id long, turn int, call_id string, tool string, arguments string, uses array<string>",
     )
     results = spark.createDataFrame(
-        [(1, 2, "c", "3.5"), (1, 3, "c", "4"), (1, 2, "q", "lost"), (1, 2, "b", None)],
+        [
+            (1, 2, "c", "3.5"), (1, 3, "c", "4"), (1, 2, "q", "lost"), (1, 2, "b", None), (1, 2, None, "x"),
+            (1, 2, None, "y"), (1, 3, "c", "4"),
+        ],
         "conv_id long, turn int, call_id string, content string",
     )
     tools = spark.createDataFrame(
@@ -107,14 +110,18 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "tool string, parameters array<struct<name: string, type: string, required: boolean>>",
     )
     found = tool_calls.format_chat(messages, calls, results, tools).collect()
-    assert len(found) == 2 + 6 + 3
+    assert len(found) == 2 + 6 + 7
     made = {r["call_id"]: r for r in found if r["part"] == 1}
     assert made["c"]["json"] == '{"arguments":{"a":1.5,"b":2},"id":"c","tool":"add"}' and made["c"]["faults"] == []
     assert [made[c]["step"] for c in "abc"] == [0, 1, 2]
     assert made["a"]["faults"] == ["missing:b", "unknown:z", "no_result"] and made["b"]["faults"] == ["type:a"]
     assert "uses_itself" in made["d"]["faults"] and "unknown_tool" in made["d"]["faults"]
     assert {"bad_arguments", "uses_itself"} <= set(made["e"]["faults"])
-    answers = {r["call_id"]: r for r in found if r["part"] == 2}
+    results_of = lambda c: sorted((r["turn"], r["json"], r["faults"]) for r in found if r["part"] == 2 and r["call_id"] == c)
+    later = (3, '{"content":"4","id":"c","tool":"add"}', ["repeated_result"])
+    assert results_of("c")[1:] == [later, later]
+    assert results_of(None) == [(2, '{"content":"x"}', ["no_call"]), (2, '{"content":"y"}', ["no_call"])]
+    answers = {r["call_id"]: r for r in sorted(found, key=lambda r: -r["turn"]) if r["part"] == 2}
     assert answers["c"]["json"] == '{"content":"3.5","id":"c","tool":"add"}' and answers["c"]["faults"] == ["repeated_result"]
     assert answers["q"]["faults"] == ["no_call"] and answers["c"]["step"] == 2
     empty = tool_calls.format_chat(messages.limit(0), calls.limit(0), results.limit(0), tools)
