@@ -16,8 +16,8 @@ Kinds of spans:
   sign-in (``mailto:``, ``tel:``, ``sip:``, ``xmpp:``, ``skype:``; ``http``,
   ``https`` and ``ftp`` only with a user before the host).
 * ``account``: the value after an identifier cue such as ``iban:``,
-  ``account number`` or ``token =``, of 6 to 256 characters with a digit.
-  An IBAN must also pass its check digits.
+  ``account number`` or ``token =``, of 6 characters or more with a digit.
+  Tokens and secrets may have dots inside. An IBAN must also pass its check digits.
 
 Positions are code points, ends exclusive. Spans of one kind never overlap;
 spans of different kinds may. The work per text is linear in its length. Null
@@ -39,8 +39,9 @@ HOST_SCHEMES = ("http://", "https://", "ftp://")
 # Words that announce an identifier; the value follows after "=", ":", "#" or blanks.
 ACCOUNT_CUES = (
     "iban", "account number", "account no", "account id", "acct", "passport", "ssn", "social security number",
-    "customer id", "user id", "tax id", "token", "secret", "password", "api key", "api_key", "access key",
+    "customer id", "user id", "tax id",
 )
+SECRET_CUES = ("token", "secret", "password", "api key", "api_key", "access key")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -51,7 +52,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ADDRESS_END = re.compile(r"[\s<>\"'|`]")
 _HOST_PART = re.compile(r"[@/?#]")  # ends the sign-in or the host
-_CUE_VALUE = re.compile(r"(?:[\x20\t]*+(?:[=:#]|is\b)){0,2}[\x20\t]*+[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{0,255}+(?![A-Za-z0-9_/+-])(?:\x20[A-Z0-9]{2,4}(?![a-z]))*+)")
+_BEFORE_VALUE = re.compile(r"(?:[\x20\t]*+(?:[=:#]|is\b)){0,2}[\x20\t]*+[\"']?(?=[A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Za-z0-9]{1,34}+(?![A-Za-z0-9_/+-])(?:\x20[A-Z0-9]{2,4}(?![a-z]))*+")
+_ACCOUNT = re.compile(r"[A-Za-z0-9_/+-]++")
+_SECRET = re.compile(r"[A-Za-z0-9_/+-]++(?:\.[A-Za-z0-9_/+-]++)*+")
 
 Span = tuple[str, int, int]
 
@@ -89,18 +93,23 @@ def _address(text: str, start: int, scheme: str, end: int) -> tuple[int, int] |
     return start, end
 
 
-def _account(text: str, after: int, cue: str) -> tuple[int, int] | None:
-    found = _CUE_VALUE.match(text, after)
+def _account(text: str, after: int, cue: str, read: dict[re.Pattern, tuple[int, int]]) -> tuple[int, int] | None:
+    """``read`` holds the end of the last value of each pattern and of its last
+    digit, so that a value with many cues inside is read once."""
+    found = _BEFORE_VALUE.match(text, after)
     if not found:
         return None
-    start, end = found.span(1)
-    value = found[1]
+    start = found.end()
     if cue == "iban":
-        return (start, end) if passes_iban(value) else None
-    if " " in value:
-        end = start + value.index(" ")
-    value = text[start:end]
-    return (start, end) if len(value) >= 6 and any(c.isdigit() for c in value) else None
+        value = _IBAN.match(text, start)
+        return value.span() if value and passes_iban(value[0]) else None
+    pattern = _SECRET if cue in SECRET_CUES else _ACCOUNT
+    end, digit = read.get(pattern, (0, 0))
+    if end <= start:
+        end = pattern.match(text, start).end()
+        digit = next((i for i in range(end, start, -1) if text[i - 1].isdigit()), 0)
+        read[pattern] = end, digit
+    return (start, end) if end - start >= 6 and digit > start else None
 
 
 def _numbers(text: str) -> Iterator[Span]:
@@ -125,7 +134,7 @@ def anchors():
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for word in ("@", *PERSON_SCHEMES, *HOST_SCHEMES, *ACCOUNT_CUES):
+    for word in ("@", *PERSON_SCHEMES, *HOST_SCHEMES, *ACCOUNT_CUES, *SECRET_CUES):
         found.add_word(word, word)
     found.make_automaton()
     return found
@@ -141,6 +150,7 @@ def find_spans(text: str | None, automaton=None) -> list[Span]:
     if len(lower) != len(text):  # a few capitals get longer: keep the positions
         lower = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
     stop = 0  # where the characters of an address end
+    read: dict[re.Pattern, tuple[int, int]] = {}
     for last, word in (automaton or anchors()).iter(lower):
         start = last + 1 - len(word)
         if word == "@":
@@ -153,7 +163,7 @@ def find_spans(text: str | None, automaton=None) -> list[Span]:
                 stop = end.start() if end else len(text)
             kind, found = "address", _address(text, start, word, stop)
         else:
-            kind, found = "account", _account(text, last + 1, word)
+            kind, found = "account", _account(text, last + 1, word, read)
         if found and found[0] >= free[kind]:
             spans.append((kind, *found))
             free[kind] = found[1]

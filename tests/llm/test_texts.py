@@ -48,7 +48,14 @@ def test_addresses_and_accounts():
     assert personal_data.find_spans("the token of my account is nice") == []
 
 
-@pytest.mark.parametrize("part", ["http://", "token/", "1", "a", "+1 ", "1.", "@a", "x@"])
+def test_tokens_are_covered_whole():
+    # Made-up tokens and keys.
+    web, key = ".".join(["eyJhbGciOi1", "eyJzdWIiOi-_" * 90, "-c2ln" * 60]), "k3y/" * 500
+    text = f"token = {web}. Then secret: '{key}' and user id: ab12345.The end, password is x1y2z3."
+    assert [text[a:b] for k, a, b in personal_data.find_spans(text) if k == "account"] == [web, key, "ab12345", "x1y2z3"]
+
+
+@pytest.mark.parametrize("part", ["http://", "token/", "token=", "token.secret-", "token a.user id/", "1", "a", "+1 ", "1.", "@a", "x@"])
 def test_long_texts_take_linear_time(part):
     personal_data.find_spans(part * 200_000)
 
