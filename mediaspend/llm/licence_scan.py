@@ -7,6 +7,9 @@ that holds enough of its word pairs for any passage to reach that (the size
 bound), and only passages between such pairs and of a fitting size are compared.
 Whole documents are searched, so a notice inside a long text is found.
 
+Some licences differ in a word or two. A passage must also name the version of
+the template and have the same of the words that tell such licences apart.
+
 Where passages overlap, the one that is most alike stays; among equals the
 longer template, then the earlier template. Null, empty and one-word texts have
 no licence.
@@ -27,6 +30,13 @@ from mediaspend.llm.licence_texts import TEMPLATES
 LIKENESS = 0.85
 
 _WORD = re.compile(r"[^\W_]+")
+_VERSION = re.compile(r"(?:[al]?gpl)?v?([0-9]{1,2})")
+# Words that tell a licence from its neighbours, by what they say.
+_TELLING = {
+    "lesser": "lesser", "library": "lesser", "lgpl": "lesser", "affero": "affero", "agpl": "affero", "later": "later",
+    "noncommercial": "nc", "commercial": "nc", "nc": "nc", "sharealike": "sa", "alike": "sa", "sa": "sa",
+    "noderivatives": "nd", "noderivs": "nd", "derivatives": "nd", "derivs": "nd", "nd": "nd",
+}
 
 
 def words(text: str | None) -> list[str]:
@@ -37,6 +47,27 @@ def dice(a: Counter, b: Counter) -> float:
     return 2 * (a & b).total() / max(1, a.total() + b.total())
 
 
+def versions(tokens: list[str]) -> set[str]:
+    """The version numbers among words; 2 and 2.0 are the same."""
+    found, parts = set(), []
+    for token in [*tokens, ""]:
+        number = _VERSION.fullmatch(token)
+        if parts and not (number and token.isdigit()):
+            found.add(".".join(parts).removesuffix(".0"))
+            parts = []
+        if number:
+            parts.append(number[1])
+    return found
+
+
+def telling(tokens: list[str], start: int, end: int) -> set[str]:
+    """What the telling words of a passage say, with one right before it and
+    an "or later" right after it."""
+    said = {_TELLING.get(re.sub("v[0-9]+$", "", t)) for t in tokens[max(0, start - 1) : end]} - {None}
+    end += tokens[end : end + 1] == ["0"]  # of 2.0, where the template has 2
+    return said | ({"later"} if tokens[end : end + 1] == ["or"] and "later" in tokens[end : end + 6] else set())
+
+
 @dataclass(frozen=True)
 class Match:
     licence: str
@@ -51,9 +82,15 @@ class Scanner:
         self.templates = [(name, Counter(pairwise(words(text)))) for name, text in templates]
         self.number = {w: i for i, w in enumerate(sorted({w for _, t in self.templates for pair in t for w in pair}))}
         n = len(self.number)
-        self.holds = np.zeros((n * n, len(self.templates)), bool)
-        for i, (_, pairs) in enumerate(self.templates):
-            self.holds[[self.number[a] * n + self.number[b] for a, b in pairs], i] = True
+        all_pairs = sorted({pair for _, t in self.templates for pair in t})
+        self.pair = np.zeros(n * n, np.int32)  # row in ``holds``; the first is for pairs in no template
+        self.pair[[self.number[a] * n + self.number[b] for a, b in all_pairs]] = range(1, len(all_pairs) + 1)
+        self.holds = np.array([[False] * len(templates), *([p in t for _, t in self.templates] for p in all_pairs)])
+        self.least = np.array([likeness * t.total() / (2 - likeness) for _, t in self.templates])
+        # Numbers that only count the clauses of a licence are no versions.
+        self.marks = [
+            (telling(w := words(text), 0, len(w)), set() if "\n1. " in text else versions(w), w[-1]) for _, text in templates
+        ]
 
     def find(self, text: str | None) -> list[Match]:
         tokens = words(text)
@@ -61,23 +98,31 @@ class Scanner:
         places = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
         if not len(places):
             return []
-        holds = self.holds[at[places] * len(self.number) + at[places + 1]]
+        pair = self.pair[at[places] * len(self.number) + at[places + 1]]
+        places, pair = places[pair > 0], pair[pair > 0]
+        holds = self.holds[pair]
         found = []
-        for i in np.flatnonzero(holds.any(0)):
-            name, pairs = self.templates[i]
-            size = pairs.total()
-            # A passage with m of the template's pairs has at least m pairs itself.
-            if holds[:, i].sum() >= self.likeness * size / (2 - self.likeness):
-                for match in self._passages(tokens, places[holds[:, i]], name, pairs):
-                    found.append((-match.likeness, -size, i, match))
+        # A passage with m of a template's pairs has at least m pairs itself.
+        for i in np.flatnonzero(holds.sum(0) >= self.least):
+            for match in self._passages(tokens, places[holds[:, i]], i):
+                found.append((-match.likeness, -self.templates[i][1].total(), i, match))
         taken: list[Match] = []
         for *_, match in sorted(found, key=lambda f: f[:3]):
             if all(match.end <= t.start or match.start >= t.end for t in taken):
                 taken.append(match)
         return sorted(taken, key=lambda m: m.start)
 
-    def _passages(self, tokens: list[str], hits: np.ndarray, name: str, pairs: Counter) -> list[Match]:
+    def _agrees(self, tokens: list[str], start: int, end: int, template: int) -> bool:
+        """Whether a passage has the template's version and telling words."""
+        said, numbers, last = self.marks[template]
+        if said != telling(tokens, start, end):
+            return False
+        # A version at the end must be whole: 2.1 is not 2.0.
+        return not numbers or numbers == versions(tokens[start:end]) and (last != "0" or tokens[end - 1] == last)
+
+    def _passages(self, tokens: list[str], hits: np.ndarray, template: int) -> list[Match]:
         """Passages like one template, between places of its word pairs."""
+        name, pairs = self.templates[template]
         size = pairs.total()
         longest = int(size * (2 - self.likeness) / self.likeness)
         shortest = self.likeness * size / (2 - self.likeness)
@@ -92,7 +137,9 @@ class Scanner:
                 for end in np.flatnonzero(bound >= self.likeness):
                     stop = int(hits[first + end]) + 2
                     alike = dice(Counter(pairwise(tokens[hits[first] : stop])), pairs)
-                    if alike >= self.likeness and (best is None or alike > best.likeness):
+                    if alike >= self.likeness and (best is None or alike > best.likeness) and self._agrees(
+                        tokens, int(hits[first]), stop, template
+                    ):
                         best = Match(name, alike, int(hits[first]), stop)
             if best:
                 found.append(best)

@@ -32,13 +32,6 @@ License. You may obtain a copy of the License at http://www.apache.org/licenses/
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.
-"""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
-as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
 """),
     ("BSD-2-Clause", """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -68,8 +61,92 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-1.1", """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/
+"""),
+    ("0BSD", """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.
+"""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Zlib", """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Unlicense", "Released under the Unlicense."),
+    ("Unlicense", """
+This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+commercial or non-commercial, and by any means.
+"""),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is licensed under the Creative Commons CC0 1.0 Universal License."),
+    ("CC0-1.0", """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.
+"""),
+    ("EPL-1.0", "Licensed under the Eclipse Public License, version 1.0."),
+    ("EPL-1.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which
+accompanies this distribution, and is available at
+"""),
+    ("EPL-2.0", "Licensed under the Eclipse Public License, version 2.0."),
+    ("EPL-2.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is
+available at
+"""),
+]
+
+# The GNU licences: short name, full name and version as notices write it.
+_GNU = [
+    ("GPL", "GNU General Public License", "1"), ("GPL", "GNU General Public License", "2"),
+    ("GPL", "GNU General Public License", "3"), ("LGPL", "GNU Library General Public License", "2"),
+    ("LGPL", "GNU Lesser General Public License", "2.1"), ("LGPL", "GNU Lesser General Public License", "3"),
+    ("AGPL", "GNU Affero General Public License", "3"),
 ]
+_GNU_NOTICE = """
+This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+as published by the Free Software Foundation, {version}.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+"""
+for _short, _name, _version in _GNU:
+    _id = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+    for _suffix, _ends in (("", [""]), ("-or-later", [" or later", " or any later version", " or (at your option) any later version"])):
+        for _end in _ends:
+            TEMPLATES += [
+                (_id + _suffix, f"This work is licensed under the {_name}, version {_version}{_end}."),
+                (_id + _suffix, f"Licensed under the {_name} v{_version}{_end}."),
+                (_id + _suffix, f"Licensed under the {_short}v{_version}{_end}."),
+            ]
+    TEMPLATES += [
+        (_id, _GNU_NOTICE.format(name=_name, version=f"version {_version} of the License")),
+        (_id + "-or-later", _GNU_NOTICE.format(
+            name=_name, version=f"either version {_version} of the License, or (at your option) any later version")),
+    ]
+
+_CC = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _version, _scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+    for _short, _name in _CC.items():
+        _name = _name if _version == "4.0" else _name.replace("NoDerivatives", "NoDerivs")
+        TEMPLATES += [
+            (f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License."),
+            (f"CC-{_short}-{_version}", f"Licensed under a Creative Commons {_name} {_version} License."),
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
+        ]

@@ -145,6 +145,18 @@ def test_ppm_is_a_distribution_and_sums_over_words(corpus):
     assert compression_lm.score(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_licences_are_told_from_their_neighbours():
+    scanner = licence_scan.Scanner()
+    for name, template in licence_scan.TEMPLATES:
+        assert [m.licence for m in scanner.find("Some words before. " + template + " And more text.")] == [name], template
+    found = lambda text: [m.licence for m in scanner.find(text)]
+    assert found("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert found("This work is licensed under the GNU General Public License, version 2.0 or later.") == ["GPL-2.0-or-later"]
+    assert found("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.") == ["CC-BY-NC-4.0"]
+    assert found("This work is licensed under the GNU General Public License, version 7.") == []
+    assert found("Licensed under CC BY 2.1.") == []
+
+
 def test_every_template_is_found_inside_text(corpus):
     scanner = licence_scan.Scanner()
     for name, template in licence_scan.TEMPLATES:
