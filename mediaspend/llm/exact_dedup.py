@@ -23,7 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mediaspend.llm.corpus import stored, texts
+from mediaspend.llm.corpus import texts
+from mediaspend.session import stored
 
 KEY_BITS = 64
 BUCKET_SIZE = 1024

@@ -1,15 +1,22 @@
 """The corpus jobs over the tables of one data folder, with production settings."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.llm import (
-    compression_lm, exact_dedup, language_id, licence_scan, mixing, near_duplicates, packing, quality_rules,
+    compression_lm, exact_dedup, filter_audit, language_id, licence_scan, mixing, near_duplicates, packing,
+    quality_rules, vector_codes,
 )
 from mediaspend.llm import personal_data as pii
+from mediaspend.llm import token_counts as tokens
 from mediaspend.llm.corpus import documents, in_fold
+from mediaspend.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+TOKEN_LIMIT = 4096
 
 
 def _listed(spans: Column) -> Column:
@@ -86,3 +93,30 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document: the names found, and each passage."""
     found = licence_scan.licences(documents(spark, data_dir))
     return found.select("doc_id", F.array_sort(F.array_distinct("licences.licence")).alias("names"), "licences")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes, repeats and costs in every order."""
+    return filter_audit.audit(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the limit."""
+    counts = tokens.token_counts(documents(spark, data_dir), PIECE_MODEL)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, its error and that of its label, and a
+    digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    coded, books = vector_codes.compress(embeddings, vector="embedding", key="vec_id", label="label")
+    entries = ",".join(str(x) for part in books.entries for x in part.ravel()) if books else ""
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label.withColumnRenamed("label", "same"), F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("key").alias("vec_id"),
+        F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
