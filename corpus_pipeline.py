@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.llm import exact_dedup, language_id, mixing, near_duplicates, packing
-from mediaspend.llm.corpus import documents, stored
+from mediaspend.llm.corpus import documents
+from mediaspend.session import stored
 from mediaspend.llm.queries import TOKENIZER
 
 SLOT = "mixture_slot"
