@@ -226,14 +226,16 @@ def supplier_spend_from_grid(grid: DataFrame, profile: Profile) -> DataFrame:
 
 
 def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile, by: str = "supplier",
-                        weeks: DataFrame | None = None) -> DataFrame:
+                        weeks: DataFrame | None = None, during: Column | None = None) -> DataFrame:
     """Supplier-week spend without building the line x week grid.
 
     ``by`` names the plan column the lines are grouped on (the supplier for
     spend reports; the cost method for a method breakdown). ``weeks`` holds
     the advertisers' weeks to report, if not those of ``delivery``; no
-    delivery may lie outside them.
+    delivery may lie outside them. ``during`` tells, from the ``by`` column
+    and the week, whether a line counts in that week.
     """
+    during = F.lit(True) if during is None else during
     rules = profile.rules
     scoped = scoped_lines(lines, profile)
     no_week = {c: F.lit(None).cast("int") for c in WEEK}  # an idle price is the same in every week
@@ -246,7 +248,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         F.sum(idle.isNotNull().cast("int")).alias("_vals"),
     )
     weeks = delivery_weeks(delivery) if weeks is None else weeks
-    skeleton = idle_stats.join(weeks, "advertiser").withColumn("_matched", F.lit(0))
+    skeleton = idle_stats.join(weeks, "advertiser").where(during).withColumn("_matched", F.lit(0))
 
     d = delivery.select(
         F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"), *WEEK,
@@ -256,7 +258,7 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
                  "flight_start", "flight_end", "flight_week_diff", "weekly_planned_cost", "_idle"]
     lines_side = with_idle.select(*dict.fromkeys(line_cols))
     code_cond = lines_side["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else lines_side["code"] == d["_d_code"]
-    delivered = lines_side.join(d, (lines_side["advertiser"] == d["_d_adv"]) & code_cond, "inner")
+    delivered = lines_side.join(d, (lines_side["advertiser"] == d["_d_adv"]) & code_cond, "inner").where(during)
     priced = delivered.withColumns(metric_columns(profile, None)).withColumn("price", price(rules))
     p = F.col("price")
     deltas = priced.select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mediaspend.functions.dates import ordinal_week, week_index, week_year
 from mediaspend.functions.sums import money
 from mediaspend.operators import spend as sp
 from mediaspend.operators.plan import plan_lines
@@ -67,3 +68,39 @@ def plan_version_spend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("prev_spend").alias("prev_spend"),
         F.sum("unpriced_lines").alias("unpriced_lines"),
     ).withColumn("prev_spend", F.when(F.col("prev_version").isNotNull(), F.coalesce("prev_spend", F.lit(0.0))))
+
+
+def spend_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly supplier spend as billed at the time: every delivery week is
+    priced with the plan version that was in force, so that saving a new
+    version never changes past weeks.
+
+    In force is each workbook's highest version saved by the end of the week.
+    ``unpriced_lines`` counts its lines without a price. ``latest_plan_spend``
+    is the same week under the highest version of all, and 0 for a supplier
+    that this version no longer holds.
+
+    A version is in force over one run of weeks: from the week in which it was
+    saved up to that of the first higher version. Lines carry this run, so
+    delivery meets only the lines in force and the latest ones.
+    """
+    inp = Inputs(spark, data_dir)
+    delivery = sp.weekly_delivery(inp.adserver, inp.verification, sp.ALL_METHODS)
+    saved = inp.raw("plan_versions")
+    lines = plan_lines(saved, sheet_key=("advertiser", "source_file", "version", "sheet"), tie_cols=("line_id",))
+
+    higher = Window.partitionBy("source_file").orderBy("version").rowsBetween(1, Window.unboundedFollowing)
+    day = F.to_date(F.min("saved_at"))
+    first_week = saved.groupBy("source_file", "version").agg(week_index(week_year(day), ordinal_week(day)).alias("first"))
+    runs = first_week.select("source_file", "version", F.struct(
+        "first", F.min("first").over(higher).alias("next"), F.max("version").over(higher).isNull().alias("latest")).alias("run"))
+    lines = lines.join(runs, ["source_file", "version"]).withColumn("payee", F.struct("supplier", "run"))
+
+    week, run = week_index("week_year", "week"), F.col("payee.run")
+    in_force = (week >= run["first"]) & F.coalesce(week < run["next"], F.lit(True))
+    spend = sp.supplier_week_spend(lines, delivery, sp.ALL_METHODS, by="payee", during=in_force | run["latest"])
+    return spend.groupBy("advertiser", F.col("payee.supplier").alias("supplier"), *sp.WEEK).agg(
+        money(F.sum(F.when(in_force, F.col("_v")).otherwise(0))).alias("spend"),
+        F.sum(F.when(in_force, F.col("_nulls")).otherwise(0)).alias("unpriced_lines"),
+        money(F.sum(F.when(run["latest"], F.col("_v")).otherwise(0))).alias("latest_plan_spend"),
+    )
