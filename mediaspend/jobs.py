@@ -19,15 +19,15 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from mediaspend.plans import (
-    analytics, approx, audits, corrections, delivery, exports, models, reports, search, spend, versions,
+    analytics, approx, audits, corrections, delivery, exports, models, reports, search, single_count, spend, versions,
 )
 from mediaspend.session import build_session
 from mediaspend.sources.files import workbooks_by_advertiser, write_workbook_files
 from mediaspend.sources.landing import READERS, land
-from mediaspend.streaming import incremental, streams
+from mediaspend.streaming import report_files, streams
 
 MODULES = (spend, delivery, search, audits, corrections, versions, analytics, reports, exports, approx, models, streams,
-           incremental)
+           report_files, single_count)
 
 
 def _is_query(module, name: str, f) -> bool:

@@ -1,16 +1,25 @@
 """Spend analytics built on the weekly spend and line-level prices."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from mediaspend.functions.codes import code_of
 from mediaspend.functions.sums import money, money_sum, to_money
 from mediaspend.operators import spend as sp
+from mediaspend.operators.delivery import with_weeks
+from mediaspend.operators.levels import shifts
 from mediaspend.operators.plan import LINE_KEY
 from mediaspend.operators.topk import top_k
+from mediaspend.plans.delivery import adserver_latest_restatement
 from mediaspend.plans.inputs import Inputs
 from mediaspend.plans.spend import spend_base, spend_video
+from mediaspend.session import ship_package
 
 WEEK = ["week_year", "week"]
+LEVEL_SHIFT_PENALTY = 0.25  # squared log levels that a cut must save
 
 
 def _line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +134,34 @@ def advertiser_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(money(F.sum(to_money("search_cost"))), F.lit(0.0)).alias("search_cost"),
         money(F.sum("display")).alias("display_spend"),
     )
+
+
+def delivery_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a placement code's daily delivery moves to another level
+    and stays there, with the levels and weeks on both sides.
+
+    A level is ln(1 + impressions a day) over the days with rows. A code's weeks
+    are one short array, as long as the calendar, whatever its number of rows.
+    """
+    rows = with_weeks(adserver_latest_restatement(spark, data_dir).where("impressions IS NOT NULL"))
+    rows = rows.withColumn("p_code", code_of("placement"))
+    weekly = rows.groupBy("advertiser", "p_code", "week_year", "week").agg(
+        F.sum("impressions").alias("served"), F.count_distinct("date").alias("days"))
+    level = F.log1p(F.greatest(F.col("served") / F.col("days"), F.lit(0.0)))
+    series = weekly.groupBy("advertiser", "p_code").agg(
+        F.array_sort(F.collect_list(F.struct("week_year", "week", level.alias("level")))).alias("weeks"))
+
+    def find(batches):
+        for batch in batches:
+            found = [
+                (advertiser, code, weeks[at]["week_year"], weeks[at]["week"], *sides)
+                for advertiser, code, weeks in zip(*(c.to_pylist() for c in batch.columns)) if len(weeks) > 1
+                for at, *sides in shifts([w["level"] for w in weeks], LEVEL_SHIFT_PENALTY)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], f.type) for i, f in enumerate(arrow)], schema=arrow)
+
+    schema = ("advertiser string, p_code string, week_year int, week int, level_before double, level_after double, "
+              "weeks_before int, weeks_after int")
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
+    ship_package(spark)
+    return series.mapInArrow(find, schema)

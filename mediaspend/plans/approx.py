@@ -8,8 +8,10 @@ shuffle like any other partial aggregate.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediaspend.operators.reach import reach, summaries
 from mediaspend.operators.topk import top_k
 from mediaspend.plans.inputs import Inputs
+from mediaspend.session import stored
 
 # HyperLogLog++ relative standard deviation: 1% keeps estimates well within
 # a 5% error band (small groups are counted almost exactly).
@@ -53,3 +55,12 @@ def approx_top_placements(spark: SparkSession, data_dir: str, k: int = TOP_PLACE
     return ranked.select("advertiser", "p_code", "impressions").unionByName(
         heavy.select("advertiser", "p_code", "impressions")
     ).distinct()
+
+
+def campaign_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct placements that served in the dates of each
+    campaign. The summaries that are written for it answer any other dates too."""
+    inp = Inputs(spark, data_dir)
+    windows = inp.raw("media_plan").select("advertiser", "campaign_start", "campaign_end")
+    daily = stored(summaries(inp.raw("adserver_daily"), "advertiser", "placement"), "placement_summaries")
+    return reach(windows, daily, "advertiser", "campaign_start", "campaign_end", "placements")

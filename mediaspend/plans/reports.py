@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions.codes import code_of
+from mediaspend.plans.delivery import adserver_latest_restatement
 from mediaspend.plans.inputs import Inputs
-from mediaspend.sources.reports import footer_check, parse_report_rows
+from mediaspend.session import stored
+from mediaspend.sources.reports import checked_rows, current_rows, footer_check, parse_report_rows
 
 
 def report_export_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,35 @@ def report_vs_adserver_reconcile(spark: SparkSession, data_dir: str) -> DataFram
         F.coalesce("_table", F.lit(0)).cast("long").alias("table_impressions"),
     )
     return out.withColumn("diff", F.col("report_impressions") - F.col("table_impressions"))
+
+
+def report_day_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements and days on which the dated report files and the landed
+    ad-server table disagree, on the days that a valid file covers.
+
+    ``difference`` tells whether one side lacks the day ('not_in_table',
+    'not_in_report') or the counts differ. Both sides are the newest counts: the
+    report's by file, the table's by landed file.
+    """
+    inp = Inputs(spark, data_dir)
+    loaded = stored(checked_rows(inp.raw("report_dated_exports")), "report_rows")
+    covered = loaded.where("status = 'ok' AND range_start <= range_end").select(
+        "advertiser", F.explode(F.sequence("range_start", "range_end")).alias("date")).distinct()
+    landed = adserver_latest_restatement(spark, data_dir).join(covered, ["advertiser", "date"], "left_semi")
+
+    key, counts = ["advertiser", "placement", "date"], ("impressions", "clicks")
+    sides = []
+    for side, rows in (("report", current_rows(loaded)), ("table", landed)):
+        other = "table" if side == "report" else "report"
+        none = F.lit(None).cast("long")
+        sides.append(rows.where("placement <> ''").select(
+            *key, F.lit(side).alias("side"), *[F.col(c).alias(f"{side}_{c}") for c in counts], *[none.alias(f"{other}_{c}") for c in counts]))
+    both = sides[0].unionByName(sides[1]).groupBy(*key).agg(
+        F.bool_or(F.col("side") == "report").alias("reported"), F.bool_or(F.col("side") == "table").alias("landed"),
+        *[F.sum(f"{side}_{c}").alias(f"{side}_{c}") for c in counts for side in ("report", "table")])
+    same = F.col("report_impressions").eqNullSafe(F.col("table_impressions")) & F.col("report_clicks").eqNullSafe(F.col("table_clicks"))
+    difference = (
+        F.when(~F.col("landed"), F.lit("not_in_table")).when(~F.col("reported"), F.lit("not_in_report")).when(~same, F.lit("counts_differ"))
+    )
+    return both.withColumn("difference", difference).where("difference IS NOT NULL").select(
+        *key, "difference", *[f"{side}_{c}" for c in counts for side in ("report", "table")])

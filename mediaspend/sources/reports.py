@@ -30,6 +30,7 @@ HEADER_COLUMNS = {
     "Impressions": "impressions",
     "Clicks": "clicks",
 }
+LINE_COLUMNS = ("line_no", *HEADER_COLUMNS.values())
 
 
 def csv_fields(line: Column) -> Column:
@@ -84,42 +85,50 @@ def _field(fields: Column, header: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, F.greatest(pos, F.lit(1))))
 
 
-def parse_report_rows(exports: DataFrame) -> DataFrame:
-    """One row per data line of every report file.
-
-    Columns: export_id, advertiser, line_no (1-based among the file's data
-    lines), site, package, placement, date, impressions, clicks,
-    range_start, range_end. Text fields are kept as written.
-    """
+def _data_lines(blocks: DataFrame, *kept: str) -> DataFrame:
+    """One row per data line with its fields, and ``kept`` columns of its file.
+    A file without data lines has one row, whose ``line_no`` is null."""
     # The outer form keeps the optimizer from pushing an inferred "has data
     # lines" filter below the block expressions, which would inline them.
-    blocks = with_report_blocks(exports)
     exploded = blocks.select(
-        "export_id", "advertiser", "_header", "range_start", "range_end",
-        F.posexplode_outer("_data").alias("_pos", "_line"),
-    ).where(F.col("_pos").isNotNull()).withColumn("_fields", csv_fields(F.col("_line")))
+        *kept, "_header", F.posexplode_outer("_data").alias("_pos", "_line")
+    ).withColumn("_fields", csv_fields(F.col("_line")))
     h, f = F.col("_header"), F.col("_fields")
     return exploded.select(
-        "export_id", "advertiser", (F.col("_pos") + 1).cast("int").alias("line_no"),
+        *kept, (F.col("_pos") + 1).cast("int").alias("line_no"),
         _field(f, h, "Site (DCM)").alias("site"),
         _field(f, h, "Package/Roadblock").alias("package"),
         _field(f, h, "Placement").alias("placement"),
         F.try_to_date(_field(f, h, "Date"), "yyyy-MM-dd").alias("date"),
         _field(f, h, "Impressions").try_cast("long").alias("impressions"),
         _field(f, h, "Clicks").try_cast("long").alias("clicks"),
-        "range_start", "range_end",
     )
 
 
-def footer_check(exports: DataFrame) -> DataFrame:
-    """Per file: data row count and sums against the Grand Total footer.
+def parse_report_rows(exports: DataFrame) -> DataFrame:
+    """One row per data line of every report file.
 
-    status is 'missing_footer' without a footer, 'ok' when both sums equal
-    the footer's last two fields, else 'mismatch'. Computed inside each
-    file's row, without a shuffle.
+    Columns: export_id, advertiser, line_no (1-based among the file's data
+    lines), site, package, placement, date, impressions, clicks,
+    range_start, range_end. Text fields are kept as written.
     """
-    blocks = with_report_blocks(exports)
+    rows = _data_lines(with_report_blocks(exports), "export_id", "advertiser", "range_start", "range_end")
+    order = ["export_id", "advertiser", *LINE_COLUMNS, "range_start", "range_end"]
+    return rows.where(F.col("line_no").isNotNull()).select(*order)
+
+
+def checked_rows(exports: DataFrame) -> DataFrame:
+    """The data lines of every report file with the file's ``generated_at``,
+    date range and footer ``status``, so that one pass over the files tells both
+    their rows and whether they count. A file without lines has one row."""
+    checked = _with_status(with_report_blocks(exports))
+    return _data_lines(checked, "export_id", "advertiser", "generated_at", "range_start", "range_end", "status")
 
+
+def _with_status(blocks: DataFrame) -> DataFrame:
+    """Add each file's sums, its footer's figures and ``status``: 'missing_footer'
+    without a footer, 'ok' when both sums equal the footer's last two fields,
+    else 'mismatch'. Computed inside each file's row, without a shuffle."""
     def total(name: str) -> Column:
         values = F.transform(
             "_data", lambda l: _field(csv_fields(l), F.col("_header"), name).try_cast("long")
@@ -128,18 +137,41 @@ def footer_check(exports: DataFrame) -> DataFrame:
 
     footer = F.split("_footer", ",")
     out = blocks.select(
-        "export_id", "advertiser", "file_name",
+        "*",
         F.size("_data").cast("long").alias("data_rows"),
         total("Impressions").alias("sum_impressions"),
         total("Clicks").alias("sum_clicks"),
         F.try_element_at(footer, F.lit(-2)).try_cast("long").alias("footer_impressions"),
         F.try_element_at(footer, F.lit(-1)).try_cast("long").alias("footer_clicks"),
-        F.col("_footer").isNotNull().alias("_has_footer"),
     )
     ok = (F.col("sum_impressions") == F.col("footer_impressions")) & (F.col("sum_clicks") == F.col("footer_clicks"))
-    status = (
-        F.when(~F.col("_has_footer"), F.lit("missing_footer"))
+    return out.withColumn(
+        "status",
+        F.when(F.col("_footer").isNull(), F.lit("missing_footer"))
         .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
-        .otherwise(F.lit("mismatch"))
+        .otherwise(F.lit("mismatch")),
+    )
+
+
+def footer_check(exports: DataFrame) -> DataFrame:
+    """Per file: data row count and sums against the Grand Total footer, and ``status``."""
+    return _with_status(with_report_blocks(exports)).select(
+        "export_id", "advertiser", "file_name", "data_rows", "sum_impressions", "sum_clicks", "footer_impressions",
+        "footer_clicks", "status",
     )
-    return out.withColumn("status", status).drop("_has_footer")
+
+
+def current_rows(loaded: DataFrame) -> DataFrame:
+    """The delivery that ``checked_rows`` of many files add up to, newer exports
+    replacing older ones.
+
+    For each advertiser and day, one file supplies all rows: of the files with
+    status 'ok' whose date range holds the day, the one generated last (ties to
+    the higher ``export_id``). A day for which it has no rows has none.
+    """
+    good = loaded.where("status = 'ok'")
+    files = good.where("range_start <= range_end").groupBy("export_id", "advertiser").agg(
+        *[F.min(c).alias(c) for c in ("generated_at", "range_start", "range_end")])
+    days = files.select("export_id", "advertiser", "generated_at", F.explode(F.sequence("range_start", "range_end")).alias("date"))
+    newest = days.groupBy("advertiser", "date").agg(F.max_by("export_id", F.struct("generated_at", "export_id")).alias("export_id"))
+    return good.join(newest, ["export_id", "advertiser", "date"], "left_semi").select("export_id", "line_no", "advertiser", *LINE_COLUMNS[1:])

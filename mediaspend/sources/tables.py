@@ -56,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_exports": _schema(
         ("export_id", L), ("advertiser", S), ("file_name", S), ("generated_at", TS), ("content", S),
     ),
+    "report_dated_exports": _schema(
+        ("export_id", L), ("advertiser", S), ("file_name", S), ("generated_at", TS), ("content", S),
+    ),
 }
 
 

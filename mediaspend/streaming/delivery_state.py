@@ -1,16 +1,15 @@
 """Mergeable weekly delivery totals and the spend of touched weeks.
 
-A strict weekly total (null when one summand is null) cannot be merged from
-two totals alone, so each (advertiser, code, week) keeps its components:
-row counts per feed, non-null counts and sums per metric. Components of new
-rows add to the stored ones, and the strict totals are derived from them.
+A strict weekly total (null when one summand is null) cannot be carried on from
+the total alone, so each (advertiser, code, week) keeps its components: row
+counts per feed, non-null counts and sums per metric. The strict totals are
+derived from them.
 Spend depends only on the delivery of its own advertiser-week, so after a
 batch only the advertiser-weeks it touched are repriced.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mediaspend.operators import spend as sp
 
@@ -19,24 +18,10 @@ AD = ("impressions", "clicks", "video_completions")
 VER = ("billable_impressions",)
 COMPONENTS = ["ad_rows", *[f"nn_{m}" for m in AD + VER], *[f"sum_{m}" for m in AD + VER], "ver_rows"]
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("advertiser", T.StringType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("week_year", T.IntegerType()),
-        T.StructField("week", T.IntegerType()),
-        *[T.StructField(c, T.LongType()) for c in COMPONENTS],
-    ]
-)
-SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField("advertiser", T.StringType()),
-        T.StructField("supplier", T.StringType()),
-        T.StructField("week_year", T.IntegerType()),
-        T.StructField("week", T.IntegerType()),
-        T.StructField("spend", T.DoubleType()),
-    ]
-)
+_WEEK_DDL = "week_year int, week int"
+STATE_DDL = f"advertiser string, code string, {_WEEK_DDL}, " + ", ".join(f"{c} long" for c in COMPONENTS)
+SPEND_DDL = f"advertiser string, supplier string, {_WEEK_DDL}, spend double"
+SPEND_WEEK = ["advertiser", "week_year", "week"]
 SPEND_KEY = ["advertiser", "supplier", "week_year", "week"]
 
 
@@ -76,12 +61,6 @@ def components(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEY).agg(*component_aggregates())
 
 
-def merge_components(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Add new components to the stored ones, key by key (null code is a key)."""
-    both = stored.select(*STATE_SCHEMA.fieldNames()).unionByName(new.select(*STATE_SCHEMA.fieldNames()))
-    return both.groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in COMPONENTS])
-
-
 def aligned_from_components(state: DataFrame) -> DataFrame:
     """Strict weekly totals in the layout ``operators.spend`` prices from."""
     def strict(m: str, rows: str):
@@ -94,10 +73,10 @@ def aligned_from_components(state: DataFrame) -> DataFrame:
 
 
 def touched_weeks(new: DataFrame) -> DataFrame:
-    return new.select("advertiser", "week_year", "week").distinct()
+    return new.select(*SPEND_WEEK).distinct()
 
 
 def spend_of_weeks(state: DataFrame, weeks: DataFrame, lines: DataFrame, profile: sp.Profile = sp.BASE) -> DataFrame:
     """Weekly supplier spend of the given advertiser-weeks only."""
-    delivery = aligned_from_components(state.join(weeks, ["advertiser", "week_year", "week"], "left_semi"))
-    return sp.supplier_week_spend(lines, delivery, profile).select(*SPEND_SCHEMA.fieldNames())
+    delivery = aligned_from_components(state.join(weeks, SPEND_WEEK, "left_semi"))
+    return sp.supplier_week_spend(lines, delivery, profile).select(*SPEND_KEY, "spend")

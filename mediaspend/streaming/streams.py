@@ -1,180 +1,144 @@
-"""Structured Streaming jobs that keep weekly and daily totals current.
-
-Each job reads landed files as a stream, aggregates with Spark's stateful
-streaming aggregation (state is checkpointed with the query), and writes the
-updated totals of every micro-batch into a maintained table by key. There
-is no watermark: a row counts however late it lands, so a key's state is
-kept for as long as the query runs (state grows with the number of keys,
-not rows; a RocksDB state store keeps it off the heap on large runs).
-
-The registered functions run each job to completion over the given tables
-(``availableNow``) and return the maintained table. Passing the same
-``state_dir`` again resumes from the checkpoint.
+"""Structured Streaming jobs that keep weekly totals, daily totals and spend current.
+
+Each job reads landed files as a stream and aggregates with Spark's stateful
+aggregation, whose state is checkpointed with the query. There is no watermark:
+a row counts however late it lands, so state grows with the number of keys.
+
+A micro-batch appends the totals that it changed, in full and with its number, to
+the job's table. Readers take the newest row of each key. A batch that is repeated
+after a failure appends the same rows again, which changes nothing, and a batch
+costs what its own keys cost, however large the table is.
+
+The registered functions run each job over all files that have landed
+(``availableNow``) and return the current table. Passing the same ``state_dir``
+again goes on where the last run stopped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mediaspend.functions.numbers import ratio
 from mediaspend.operators.delivery import adserver_keyed, verification_keyed
 from mediaspend.operators.plan import plan_lines
-from mediaspend.session import run_dir, stored
+from mediaspend.session import run_dir
 from mediaspend.sources.tables import read_table, read_table_stream
 from mediaspend.streaming import delivery_state as ds
-from mediaspend.streaming.table import VersionedTable, upsert
 
-S, L, I, D, DT = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.DateType()
+WEEK_KEY = ["advertiser", "p_code", "week_year", "week"]
+ADSERVER_WEEKLY = (
+    "advertiser string, p_code string, week_year int, week int, impressions long, clicks long, video_completions long, rows long"
+)
+VERIFICATION_WEEKLY = "advertiser string, p_code string, week_year int, week int, billable_impressions long, rows long"
+SEARCH_DAILY = "engine string, advertiser string, day date, impressions long, clicks long, cost double"
 
 
-def _schema(*fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
+class UpdatedTable:
+    """A table of totals by key, to which each batch appends those it changed."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, f"{schema}, batch long"
+        spark.createDataFrame([], self.schema).write.mode("ignore").parquet(path)
 
-ADSERVER_WEEKLY = _schema(("advertiser", S), ("p_code", S), ("week_year", I), ("week", I), ("impressions", L),
-                          ("clicks", L), ("video_completions", L), ("rows", L))
-VERIFICATION_WEEKLY = _schema(("advertiser", S), ("p_code", S), ("week_year", I), ("week", I),
-                              ("billable_impressions", L), ("rows", L))
-SEARCH_DAILY = _schema(("engine", S), ("advertiser", S), ("day", DT), ("impressions", L), ("clicks", L),
-                       ("cost", D), ("cpc", D))
-WEEK_KEY = ["advertiser", "p_code", "week_year", "week"]
+    def append(self, changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("long")).write.mode("append").parquet(self.path)
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def current(self, key: list[str]) -> DataFrame:
+        """The newest row of each key; null is a key value."""
+        rows = self.rows()
+        values = [c for c in rows.columns if c not in [*key, "batch"]]
+        newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        return newest.select(*key, "newest.*")
 
-def _upsert_sink(table: VersionedTable, key: list[str], finish=None):
-    """foreachBatch function: replace the batch's keys in the table.
-
-    The version written is the batch id and the base is the newest version
-    before it, so a replayed batch produces the same version again. The
-    batch's totals are written once first, as both its keys and its rows are
-    needed and the streaming aggregation would run for each.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = stored(finish(batch) if finish else batch, "stream_batch")
-        base = table.read(table.latest(before=batch_id))
-        table.write(upsert(base, rows, key), batch_id)
-
-    return sink
-
-
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool = True, mode: str = "update"):
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def adserver_weekly_query(source: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Streaming weekly ad-server totals per code (rows with a date)."""
-    keyed = adserver_keyed(source).where(F.col("date").isNotNull())
-    agg = keyed.groupBy(*WEEK_KEY).agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.sum("video_completions").alias("video_completions"), F.count(F.lit(1)).alias("rows"),
-    )
-    return _start(agg, _upsert_sink(table, WEEK_KEY), checkpoint, available_now)
-
-
-def verification_weekly_queries(source: DataFrame, table: VersionedTable, rejects_path: str, checkpoint: str,
-                                available_now: bool = True):
-    """Streaming weekly billable impressions per code, with rows whose date
-    text is not a valid date written to a reject folder (exactly once, by
-    the file sink). Returns both queries."""
-    keyed = verification_keyed(source)
-    rejects = keyed.where(F.col("date").isNull()).select(
-        "advertiser", "file_id", "landed_at", "campaign", "media_property", "placement", "date_text",
-        "billable_impressions",
-    )
-    rq = rejects.writeStream.format("parquet").option("path", rejects_path) \
-        .option("checkpointLocation", f"{checkpoint}/rejects")
-    rq = rq.trigger(availableNow=True) if available_now else rq.trigger(processingTime="1 minute")
-    agg = keyed.where(F.col("date").isNotNull()).groupBy(*WEEK_KEY).agg(
-        F.sum("billable_impressions").alias("billable_impressions"), F.count(F.lit(1)).alias("rows"),
-    )
-    return [rq.start(), _start(agg, _upsert_sink(table, WEEK_KEY), f"{checkpoint}/totals", available_now)]
-
-
-def search_daily_query(a: DataFrame, b: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Streaming daily totals per engine and advertiser of both search exports."""
-    rows = a.select(F.lit("a").alias("engine"), "advertiser", "day", "impressions", "clicks", "cost").unionByName(
-        b.select(F.lit("b").alias("engine"), "advertiser", "day", F.col("impr").alias("impressions"), "clicks",
-                 F.col("spend").alias("cost"))
-    )
-    agg = rows.groupBy("engine", "advertiser", "day").agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.sum("cost").alias("cost"),
-    )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("cpc", ratio(F.col("cost"), F.col("clicks")))
-
-    return _start(agg, _upsert_sink(table, ["engine", "advertiser", "day"], finish), checkpoint, available_now)
-
-
-def spend_refresh_query(ad: DataFrame, ver: DataFrame, lines: DataFrame, state: VersionedTable,
-                        spend: VersionedTable, checkpoint: str, available_now: bool = True):
-    """Streaming upkeep of weekly supplier spend.
-
-    Each micro-batch of landed delivery rows is reduced to mergeable weekly
-    components, merged into the stored components, and only the
-    advertiser-weeks it touched are repriced and upserted into the spend
-    table. The stored components are the state; no streaming state store
-    is used.
-    """
-    rows = ds.tagged_rows(adserver_keyed(ad), verification_keyed(ver))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        new = stored(ds.components(batch), "stream_batch")
-        merged = ds.merge_components(state.read(state.latest(before=batch_id)), new)
-        state.write(merged, batch_id)
-        repriced = stored(ds.spend_of_weeks(state.read(batch_id), ds.touched_weeks(new), lines), "stream_batch")
-        spend.write(upsert(spend.read(spend.latest(before=batch_id)), repriced, ds.SPEND_KEY), batch_id)
-
-    return _start(rows, sink, checkpoint, available_now, mode="append")
-
-
-def _await(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+
+def _run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand the changed totals of all landed files to ``sink``, batch by batch."""
+    writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def adserver_stream_weekly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly ad-server totals per code, kept by a streaming query."""
+    """Weekly ad-server totals per code (rows with a date)."""
     root = state_dir or run_dir(spark, "adserver_stream_weekly")
-    table = VersionedTable(spark, f"{root}/table", ADSERVER_WEEKLY)
-    source = read_table_stream(spark, data_dir, "adserver_daily", max_files_per_trigger)
-    _await(adserver_weekly_query(source, table, f"{root}/checkpoint"))
-    return table.read()
+    table = UpdatedTable(spark, f"{root}/table", ADSERVER_WEEKLY)
+    rows = adserver_keyed(read_table_stream(spark, data_dir, "adserver_daily", max_files_per_trigger))
+    totals = rows.where(F.col("date").isNotNull()).groupBy(*WEEK_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "video_completions")], F.count(F.lit(1)).alias("rows"))
+    _run(totals, table.append, f"{root}/checkpoint")
+    return table.current(WEEK_KEY)
 
 
 def verification_stream_weekly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly billable impressions per code, kept by a streaming query;
-    invalid dates go to ``<state_dir>/rejects``."""
+    """Weekly billable impressions per code. Rows whose date text is not a valid
+    date go to ``<state_dir>/rejects``, by a stream of their own."""
     root = state_dir or run_dir(spark, "verification_stream_weekly")
-    table = VersionedTable(spark, f"{root}/table", VERIFICATION_WEEKLY)
-    source = read_table_stream(spark, data_dir, "verification_daily", max_files_per_trigger)
-    _await(verification_weekly_queries(source, table, f"{root}/rejects", f"{root}/checkpoint"))
-    return table.read()
+    table = UpdatedTable(spark, f"{root}/table", VERIFICATION_WEEKLY)
+    rows = verification_keyed(read_table_stream(spark, data_dir, "verification_daily", max_files_per_trigger))
+    rejects = rows.where(F.col("date").isNull()).select(
+        "advertiser", "file_id", "landed_at", "campaign", "media_property", "placement", "date_text", "billable_impressions")
+    rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint/rejects").trigger(
+        availableNow=True).start(f"{root}/rejects").awaitTermination()
+    totals = rows.where(F.col("date").isNotNull()).groupBy(*WEEK_KEY).agg(
+        F.sum("billable_impressions").alias("billable_impressions"), F.count(F.lit(1)).alias("rows"))
+    _run(totals, table.append, f"{root}/checkpoint/totals")
+    return table.current(WEEK_KEY)
 
 
 def search_stream_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Daily paid-search totals per engine and advertiser, kept by a streaming query."""
-    root = state_dir or run_dir(spark, "search_stream_daily")
-    table = VersionedTable(spark, f"{root}/table", SEARCH_DAILY)
+    """Daily paid-search totals per engine and advertiser of both exports."""
+    root, key = state_dir or run_dir(spark, "search_stream_daily"), ["engine", "advertiser", "day"]
+    table = UpdatedTable(spark, f"{root}/table", SEARCH_DAILY)
     a = read_table_stream(spark, data_dir, "search_a_daily", max_files_per_trigger)
-    b = read_table_stream(spark, data_dir, "search_b_daily", max_files_per_trigger)
-    _await(search_daily_query(a, b, table, f"{root}/checkpoint"))
-    return table.read()
+    b = read_table_stream(spark, data_dir, "search_b_daily", max_files_per_trigger).withColumnsRenamed({"impr": "impressions", "spend": "cost"})
+    counts = ("impressions", "clicks", "cost")
+    rows = a.select(F.lit("a").alias("engine"), *key[1:], *counts).unionByName(b.select(F.lit("b").alias("engine"), *key[1:], *counts))
+    _run(rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts]), table.append, f"{root}/checkpoint")
+    return table.current(key).withColumn("cpc", ratio(F.col("cost"), F.col("clicks")))
+
+
+class SpendTables:
+    """Weekly delivery totals and the supplier spend that follows from them."""
+
+    def __init__(self, spark: SparkSession, root: str, lines: DataFrame):
+        self.delivery = UpdatedTable(spark, f"{root}/delivery", ds.STATE_DDL)
+        self.spend = UpdatedTable(spark, f"{root}/spend", ds.SPEND_DDL)
+        self.lines = lines
+
+    def refresh(self, changed: DataFrame, batch: int) -> None:
+        """Store changed delivery totals, and reprice the advertisers' weeks that they touch."""
+        self.delivery.append(changed, batch)
+        weeks = ds.touched_weeks(self.delivery.rows().where(F.col("batch") == batch))
+        self.spend.append(ds.spend_of_weeks(self.delivery.current(ds.KEY), weeks, self.lines), batch)
+
+    def current(self) -> DataFrame:
+        """All suppliers of an advertiser's week as the last batch priced them."""
+        rows = self.spend.rows()
+        newest = rows.groupBy(*ds.SPEND_WEEK).agg(F.max("batch").alias("batch"))
+        latest = rows.join(newest, [*ds.SPEND_WEEK, "batch"], "left_semi")
+        return latest.dropDuplicates(ds.SPEND_KEY).select(*ds.SPEND_KEY, "spend")
 
 
 def spend_stream_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly supplier spend kept current by a streaming query over both
-    delivery feeds; the plan is read as a static table."""
+    """Weekly supplier spend kept current over both delivery feeds; the plan is
+    read as it is at the start of each run."""
     root = state_dir or run_dir(spark, "spend_stream_refresh")
-    state = VersionedTable(spark, f"{root}/state", ds.STATE_SCHEMA)
-    spend = VersionedTable(spark, f"{root}/spend", ds.SPEND_SCHEMA)
-    lines = plan_lines(read_table(spark, data_dir, "media_plan"))
-    ad = read_table_stream(spark, data_dir, "adserver_daily", max_files_per_trigger)
-    ver = read_table_stream(spark, data_dir, "verification_daily", max_files_per_trigger)
-    _await(spend_refresh_query(ad, ver, lines, state, spend, f"{root}/checkpoint"))
-    return spend.read()
+    tables = SpendTables(spark, root, plan_lines(read_table(spark, data_dir, "media_plan")))
+    ad, ver = (read_table_stream(spark, data_dir, t, max_files_per_trigger) for t in ("adserver_daily", "verification_daily"))
+    _run(ds.components(ds.tagged_rows(adserver_keyed(ad), verification_keyed(ver))), tables.refresh, f"{root}/checkpoint")
+    return tables.current()
+
+
+def spend_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                              files_at_once: int = 200) -> DataFrame:
+    """The same upkeep as a scheduled load: each run takes in the delivery files
+    that have landed since the last one, ``files_at_once`` of each feed at a
+    time, and returns the whole spend table."""
+    return spend_stream_refresh(spark, data_dir, state_dir or run_dir(spark, "spend_incremental_refresh"), files_at_once)

@@ -8,7 +8,7 @@ import pandas as pd
 
 TABLES = (
     "adserver_daily", "verification_daily", "media_plan", "plan_versions", "search_a_daily", "search_b_daily",
-    "campaign_tactics", "report_exports",
+    "campaign_tactics", "report_exports", "report_dated_exports",
 )
 
 

@@ -5,11 +5,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mediaspend.plans import delivery, reports, search, spend
 from mediaspend.sources.tables import read_table
-from mediaspend.streaming import incremental, streams
+from mediaspend.streaming import report_files, streams
 
 
 def _rows(df):
@@ -65,58 +66,67 @@ def test_streams_resume_and_match_batch(spark, sf001):
     assert rejects.count() == delivery.verification_ingest_rejects(spark, sf001).count()
 
 
-def test_incremental_spend_resumes_exactly(spark, sf001, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
-    state = tempfile.mkdtemp(prefix="incr-")
-    partial = _rows(incremental.refresh_spend_batches(spark, sf001, state, batch_files=40, max_batches=2))
-    # a second run picks up where the first stopped and loads every remaining file once
-    final = _rows(incremental.refresh_spend_batches(spark, sf001, state, batch_files=40))
-    assert partial != final
-    assert final == _rows(spend.spend_base(spark, sf001))
-    done = incremental.Ledger(spark, os.path.join(state, "ledger")).read_parts("files", incremental.LEDGER_SCHEMA)
-    assert done.count() == done.distinct().count()
-
-
 class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3])
-def test_incremental_spend_survives_a_stop_after_each_write(spark, sf001, monkeypatch, writes):
-    """The job stops in its second batch after one to three writes, and is then
-    started with another batch size and with an older file that landed late."""
+@pytest.mark.parametrize("writes", [0, 1])
+def test_spend_survives_a_stop_inside_a_batch(spark, sf001, monkeypatch, writes):
+    """The job stops in its second batch before or after the totals of delivery
+    are appended, and is started again with another batch size and an older file."""
     land, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="incr-")
     ad = read_table(spark, sf001, "adserver_daily")
     oldest = ad.orderBy("landed_at", "file_id").first().file_id
-    ad.where(F.col("file_id") != oldest).write.parquet(f"{land}/adserver_daily.parquet")
+    ad.where(F.col("file_id") != oldest).repartition(4).write.parquet(f"{land}/adserver_daily.parquet")
     for name in ("verification_daily", "media_plan"):
-        read_table(spark, sf001, name).write.parquet(f"{land}/{name}.parquet")
+        read_table(spark, sf001, name).repartition(2).write.parquet(f"{land}/{name}.parquet")
 
-    write, done = incremental.Ledger.write_part, []
+    append, done = streams.UpdatedTable.append, []
 
-    def stopping(self, name, df, batch):
-        write(self, name, df, batch)
-        done.append(name)
-        if len(done) == 3 + writes:
+    def stopping(self, changed, batch):
+        if len(done) == 2 + writes:
             raise Stopped
+        append(self, changed, batch)
+        done.append(batch)
 
     with monkeypatch.context() as m:
-        m.setattr(incremental.Ledger, "write_part", stopping)
-        with pytest.raises(Stopped):
-            incremental.refresh_spend_batches(spark, land, state, batch_files=30)
+        m.setattr(streams.UpdatedTable, "append", stopping)
+        with pytest.raises(StreamingQueryException):
+            streams.spend_incremental_refresh(spark, land, state, files_at_once=1)
     ad.where(F.col("file_id") == oldest).write.mode("append").parquet(f"{land}/adserver_daily.parquet")
-    got = incremental.refresh_spend_batches(spark, land, state, batch_files=1000)
+    got = streams.spend_incremental_refresh(spark, land, state, files_at_once=1000)
     assert _rows(got) == _rows(spend.spend_base(spark, sf001))
 
 
-def test_report_ingest_loads_ok_files_once(spark, sf01):
-    state = tempfile.mkdtemp(prefix="reports-")
+def test_report_files_load_once_across_restarts(spark, sf01):
+    land, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="reports-")
     exports = read_table(spark, sf01, "report_exports")
-    incremental.ingest_report_batches(spark, exports, state, batch_files=5, max_batches=2)
-    ledger = incremental.ingest_report_batches(spark, exports, state, batch_files=5)
-    got = _rows(ledger.read_parts("rows", incremental.REPORT_ROWS_SCHEMA))
     ok = reports.report_footer_check(spark, sf01).where("status = 'ok'").select("export_id")
-    want = _rows(reports.report_export_parse(spark, sf01).join(ok, "export_id", "left_semi"))
-    assert got == want
-    quarantined = ledger.read_parts("files", incremental.REPORT_LEDGER_SCHEMA).where("status <> 'ok'")
-    assert quarantined.count() == reports.report_footer_check(spark, sf01).where("status <> 'ok'").count()
+    want = reports.report_export_parse(spark, sf01).join(ok, "export_id", "left_semi")
+    for part in (0, 1):
+        exports.where(F.col("export_id") % 2 == part).repartition(3).write.mode("append").parquet(f"{land}/report_exports.parquet")
+        got = report_files.report_export_ingest(spark, land, state)
+        assert _rows(got) == _rows(want.where(F.col("export_id") % 2 == 0) if part == 0 else want)
+
+
+def test_newest_report_file_supplies_the_day(spark):
+    """Made-up files: week 1 is exported again with a day less; a newer export breaks off."""
+    def report(rows, total=None, dates="01/01/17 - 01/07/17"):
+        lines = [f"S,P,A,2017-01-0{day},{n},1" for day, n in rows]
+        footer = [f"Grand Total:,---,---,---,{total},{len(rows)}"] if total is not None else []
+        head = ["Title", "", f"Date Range,{dates}", "", "Report Fields", "Site (DCM),Package/Roadblock,Placement,Date,Impressions,Clicks"]
+        return "\n".join([*head, *lines, *footer])
+
+    files = [
+        (1, "2017-01-08 01:00:00", report([(1, 10), (2, 20)], 30)), (2, "2017-01-09 01:00:00", report([(1, 11), (9, 5)], 16)),
+        (3, "2017-01-10 01:00:00", report([(1, 12)])), (4, "2017-01-07 01:00:00", report([(8, 7)], 7, "01/08/17 - 01/08/17")),
+    ]
+    folder, state = tempfile.mkdtemp(prefix="folder-"), tempfile.mkdtemp(prefix="reports-")
+    rows = spark.createDataFrame([("A", *f) for f in files], "advertiser string, export_id long, generated_at string, content string")
+    want = [(2, 1, "2017-01-01", 11), (4, 1, "2017-01-08", 7)]
+    short = lambda df: sorted((r.export_id, r.line_no, str(r.date), r.impressions) for r in df.collect())
+    for ids in ([3, 2], [4, 1]):  # newer files land first
+        rows.where(F.col("export_id").isin(ids)).write.mode("append").partitionBy("advertiser", "export_id", "generated_at").text(folder)
+        streamed = report_files.current_reports(report_files.files_landing_in_folder(spark, folder, files_at_once=1), state)
+        assert short(streamed) == (want if 1 in ids else want[:1])
+    assert short(report_files.current_reports(report_files.files_in_folder(spark, folder))) == want
