@@ -76,7 +76,8 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = ~quality_rules.passes(quality_rules.BASE_POLICY)
     return found.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed.alias("base_failed"), quality_rules.passes(quality_rules.CLEAN_PROSE).alias("kept"), "failed",
+        base_failed.alias("base_failed"),
+        (~base_failed & quality_rules.passes(quality_rules.CLEAN_PROSE)).alias("kept"), "failed",
     )
 
 

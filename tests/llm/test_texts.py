@@ -125,24 +125,51 @@ def test_languages_of_held_out_texts(spark):
     assert nothing.predict(["abc"])[0] == ["und"]
 
 
-def test_ppm_is_a_distribution_and_sums_over_words(corpus):
-    texts = ["the cat the dog", "The hen\tthen", None, "", "a cat", "the cat the dog"]
+def plain_ppm(taught, text, order=compression_lm.ORDER):
+    """The log10 probability of a text, one byte and one context after the other."""
+    stream = lambda t: b" " * order + b"".join(w + b" " for w in compression_lm.words(t)) + b"\n"
+    followers = {}
+    for data in map(stream, taught):
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                followers.setdefault(data[i - k : i], Counter())[data[i]] += 1
+    data, total = stream(text), 0.0
+    for i in range(order, len(data)):
+        excluded = set()
+        for k in range(order, -1, -1):
+            seen = {b: n for b, n in followers.get(data[i - k : i], {}).items() if b not in excluded}
+            if seen:
+                share = sum(seen.values()) + len(seen)
+                total += np.log10((seen.get(data[i]) or len(seen)) / share)
+                if data[i] in seen:
+                    break
+                excluded |= set(seen)
+        else:
+            total -= np.log10(256 - len(excluded))
+    return total
+
+
+@pytest.mark.parametrize("common", [0, 50, 10**6])
+def test_language_model_scores_equal_a_plain_computation(corpus, monkeypatch, common):
+    monkeypatch.setattr(compression_lm, "BYTES_AT_ONCE", 7)
+    texts = ["the cat the dog", "The hen\tthen", None, "", "a cat é", "dog the cat the", "the cat the dog"]
     docs = corpus(list(enumerate(texts)))
-    found = {r["doc_id"]: r for r in compression_lm.score(docs, F.col("doc_id") != 4, common_words=2).collect()}
-    counts = Counter(w for t in texts[:4] + texts[5:] for w in [*compression_lm.words(t), b"\n"])
+    found = {r["doc_id"]: r for r in compression_lm.score(docs, F.col("doc_id") < 4, common_words=min(common, 4), common=common).collect()}
+    counts = Counter(w for t in texts[:4] for w in [*compression_lm.words(t), b"\n"])
     n, v = counts.total(), len(counts)
     for i, text in enumerate(texts):
         tokens = [*compression_lm.words(text), b"\n"]
         assert found[i]["n_tokens"] == len(tokens) and found[i]["train_tokens"] == n
         assert found[i]["n_known"] == sum(counts[t] > 0 for t in tokens)
         assert found[i]["base_score"] == pytest.approx(sum(np.log10((counts[t] + 0.5) / (n + 0.5 * (v + 1))) for t in tokens))
-    assert found[0]["score"] == found[5]["score"] < found[3]["score"] < 0
-    rows = docs.sparkSession.createDataFrame([(bytearray(w), c) for w, c in counts.items()], "word binary, n long")
-    trie = compression_lm.train(rows)
-    for context in (b"     ", b"   th", b"  zzz"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
-        assert (10 ** trie.log10(grams)).sum() == pytest.approx(1)
-    assert compression_lm.score(docs.limit(0), F.lit(True)).count() == 0
+        assert found[i]["score"] == pytest.approx(plain_ppm(texts[:4], text))
+    assert found[5]["score"] != found[6]["score"]  # the order of words counts
+
+
+def test_language_model_without_documents_or_training(corpus):
+    assert compression_lm.score(corpus([]), F.lit(True)).count() == 0
+    found = compression_lm.score(corpus([(1, "ab")]), F.lit(False)).first()
+    assert found["score"] == pytest.approx(-4 * np.log10(256))
 
 
 def test_licences_are_told_from_their_neighbours():
