@@ -40,6 +40,7 @@ COMMON = 1_000_000
 COMMON_WORDS = 100_000
 NODES_PER_TASK = 2_000_000
 BYTES_AT_ONCE = 1 << 20
+DOCUMENTS_AT_ONCE = 500
 END = b"\n"  # never inside a word
 ALPHABET = 256
 
@@ -297,7 +298,7 @@ def score(
     scores = gram_scores(gram_counts(docs, training))
 
     # The most frequent words and sequences, a bounded number of them, are known to every task.
-    top = most_frequent(counts, common_words).toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
     number = {w: i for i, w in enumerate(top["word"].to_pylist())}
     top_grams = most_frequent(scores, common).toArrow()
     known_to_all = spark.sparkContext.broadcast((number, top["n"].to_numpy(), top_grams["gram"].to_numpy(), top_grams["ppm"].to_numpy()))
@@ -310,34 +311,36 @@ def score(
         known = (uses > 0).astype(np.int64)
         row = TaskContext.get().partitionId() << 33
         for b in batches:
-            out: dict[str, list] = {c: [] for c in ("row", "doc_id", "tokens", "known", "base", "rare")}
-
-            def read():
-                for text in b["text"]:
-                    split = words(text)
-                    tokens = [*split, END]
-                    at = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
-                    rare = Counter(tokens[i] for i in np.flatnonzero(at < 0))
-                    at = at[at >= 0]
-                    for column, value in zip(("tokens", "known", "base", "rare"), (len(tokens), known[at].sum(), base[at].sum(), rare)):
-                        out[column].append(value)
-                    yield split
-
-            ppm = np.zeros(len(b["text"]))
-            rare_grams: list[Counter] = [Counter() for _ in b["text"]]
-            for grams, document, start, end in blocks(read()):
-                found, unknown = lookup.find(grams)
-                edges = np.append(np.column_stack((start, end)).ravel(), len(found))
-                np.add.at(ppm, document, np.add.reduceat(np.append(found, 0.0), edges)[:-1:2])
-                part = np.searchsorted(end, unknown, "right")
-                inside = (part < len(end)) & (unknown >= start[np.minimum(part, len(start) - 1)])
-                for i, gram in zip(document[part[inside]].tolist(), grams[unknown[inside]].tolist()):
-                    rare_grams[i][gram] += 1
-            out["row"] = list(range(row, row + len(ppm)))
-            row += len(ppm)
-            out["doc_id"] = b["doc_id"]
-            out["rare"] = [[{"word": w, "uses": n} for w, n in rare.items()] for rare in out["rare"]]
-            yield out | {"ppm": ppm, "rare_grams": [[{"gram": g, "uses": n} for g, n in rare.items()] for rare in rare_grams]}
+            for first in range(0, len(b["text"]), DOCUMENTS_AT_ONCE):
+                own = slice(first, first + DOCUMENTS_AT_ONCE)
+                yield add_up_some(b["doc_id"][own], b["text"][own], row, number, known, base, lookup)
+                row += len(b["text"][own])
+
+    def add_up_some(ids, some_texts, row, number, known, base, lookup):
+        out: dict[str, list] = {c: [] for c in ("tokens", "known", "base", "rare")}
+
+        def read():
+            for text in some_texts:
+                split = words(text)
+                tokens = [*split, END]
+                at = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
+                rare = Counter(tokens[i] for i in np.flatnonzero(at < 0))
+                at = at[at >= 0]
+                for column, value in zip(out.values(), (len(tokens), known[at].sum(), base[at].sum(), list(rare.items()))):
+                    column.append(value)
+                yield split
+
+        ppm = np.zeros(len(ids))
+        rare_grams: list[Counter] = [Counter() for _ in ids]
+        for grams, document, start, end in blocks(read()):
+            found, unknown = lookup.find(grams)
+            edges = np.append(np.column_stack((start, end)).ravel(), len(found))
+            np.add.at(ppm, document, np.add.reduceat(np.append(found, 0.0), edges)[:-1:2])
+            part = np.searchsorted(end, unknown, "right")
+            inside = (part < len(end)) & (unknown >= start[np.minimum(part, len(start) - 1)])
+            for i, gram in zip(document[part[inside]].tolist(), grams[unknown[inside]].tolist()):
+                rare_grams[i][gram] += 1
+        return out | {"row": range(row, row + len(ids)), "doc_id": ids, "ppm": ppm, "rare_grams": [list(r.items()) for r in rare_grams]}
 
     partial = stored(
         map_batches(
