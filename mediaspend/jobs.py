@@ -24,10 +24,10 @@ from mediaspend.plans import (
 from mediaspend.session import build_session
 from mediaspend.sources.files import workbooks_by_advertiser, write_workbook_files
 from mediaspend.sources.landing import READERS, land
-from mediaspend.streaming import report_files, streams
+from mediaspend.streaming import report_files, silence, streams
 
 MODULES = (spend, delivery, search, audits, corrections, versions, analytics, reports, exports, approx, models, streams,
-           report_files, single_count)
+           report_files, silence, single_count)
 
 
 def _is_query(module, name: str, f) -> bool:

@@ -55,7 +55,7 @@ class UpdatedTable:
         return newest.select(*key, "newest.*")
 
 
-def _run(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Hand the changed totals of all landed files to ``sink``, batch by batch."""
     writer = df.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -69,7 +69,7 @@ def adserver_stream_weekly(spark: SparkSession, data_dir: str, state_dir: str |
     rows = adserver_keyed(read_table_stream(spark, data_dir, "adserver_daily", max_files_per_trigger))
     totals = rows.where(F.col("date").isNotNull()).groupBy(*WEEK_KEY).agg(
         *[F.sum(c).alias(c) for c in ("impressions", "clicks", "video_completions")], F.count(F.lit(1)).alias("rows"))
-    _run(totals, table.append, f"{root}/checkpoint")
+    run_to_end(totals, table.append, f"{root}/checkpoint")
     return table.current(WEEK_KEY)
 
 
@@ -86,7 +86,7 @@ def verification_stream_weekly(spark: SparkSession, data_dir: str, state_dir: st
         availableNow=True).start(f"{root}/rejects").awaitTermination()
     totals = rows.where(F.col("date").isNotNull()).groupBy(*WEEK_KEY).agg(
         F.sum("billable_impressions").alias("billable_impressions"), F.count(F.lit(1)).alias("rows"))
-    _run(totals, table.append, f"{root}/checkpoint/totals")
+    run_to_end(totals, table.append, f"{root}/checkpoint/totals")
     return table.current(WEEK_KEY)
 
 
@@ -99,7 +99,7 @@ def search_stream_daily(spark: SparkSession, data_dir: str, state_dir: str | Non
     b = read_table_stream(spark, data_dir, "search_b_daily", max_files_per_trigger).withColumnsRenamed({"impr": "impressions", "spend": "cost"})
     counts = ("impressions", "clicks", "cost")
     rows = a.select(F.lit("a").alias("engine"), *key[1:], *counts).unionByName(b.select(F.lit("b").alias("engine"), *key[1:], *counts))
-    _run(rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts]), table.append, f"{root}/checkpoint")
+    run_to_end(rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in counts]), table.append, f"{root}/checkpoint")
     return table.current(key).withColumn("cpc", ratio(F.col("cost"), F.col("clicks")))
 
 
@@ -132,7 +132,7 @@ def spend_stream_refresh(spark: SparkSession, data_dir: str, state_dir: str | No
     root = state_dir or run_dir(spark, "spend_stream_refresh")
     tables = SpendTables(spark, root, plan_lines(read_table(spark, data_dir, "media_plan")))
     ad, ver = (read_table_stream(spark, data_dir, t, max_files_per_trigger) for t in ("adserver_daily", "verification_daily"))
-    _run(ds.components(ds.tagged_rows(adserver_keyed(ad), verification_keyed(ver))), tables.refresh, f"{root}/checkpoint")
+    run_to_end(ds.components(ds.tagged_rows(adserver_keyed(ad), verification_keyed(ver))), tables.refresh, f"{root}/checkpoint")
     return tables.current()
 
 

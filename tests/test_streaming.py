@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from mediaspend.plans import delivery, reports, search, spend
+from mediaspend.plans import delivery, reference_sql, reports, search, spend
 from mediaspend.sources.tables import read_table
-from mediaspend.streaming import report_files, streams
+from mediaspend.streaming import report_files, silence, streams
+from tests.made_up import data_folder
+from tests.oracle import assert_same_rows, run_sql
+from tests.test_corrections import D, ad as served, line
 
 
 def _rows(df):
@@ -130,3 +133,22 @@ def test_newest_report_file_supplies_the_day(spark):
         streamed = report_files.current_reports(report_files.files_landing_in_folder(spark, folder, files_at_once=1), state)
         assert short(streamed) == (want if 1 in ids else want[:1])
     assert short(report_files.current_reports(report_files.files_in_folder(spark, folder))) == want
+
+
+def test_a_late_row_withdraws_its_alert(spark):
+    """The flight runs from 2 to 9 January; the placement is silent from 3 to 5 and from 7 on."""
+    data = data_folder(
+        spark, adserver_daily=[served("PAAAAA_x", D(2017, 1, d), n) for d, n in ((2, 5), (6, 5), (7, 0))] + [served("PBBBBB_x", D(2017, 1, 12), 1)],
+        media_plan=[line("PAAAAA_x", "CPM", flight_start="2017-01-09", flight_end="2017-01-02")],
+    )
+    state, late = tempfile.mkdtemp(prefix="alerts-"), f"{data}/adserver_daily.parquet"
+    alerts = lambda: sorted((r.silent_from.day, r.silent_to.day, r.days, r.resumed) for r in silence.silent_placement_alerts(spark, data, state).collect())
+    assert alerts() == [(3, 5, 3, True), (7, 9, 3, False)]
+    read_table(spark, data, "adserver_daily").where("impressions = 0").selectExpr(
+        "* except (impressions, date)", "4L AS impressions", "DATE'2017-01-04' AS date").write.mode("append").parquet(late)
+    assert alerts() == [(7, 9, 3, False)]
+
+
+def test_alerts_match_reference_sql(spark, sf01, odd_dir):
+    for data in (sf01, odd_dir):
+        assert_same_rows(silence.silent_placement_alerts(spark, data), run_sql(data, reference_sql("silent_placement_alerts")))
