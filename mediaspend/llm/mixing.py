@@ -6,18 +6,22 @@ The documents of each source, in hashed order, are cut into blocks of about
 ``(j + 1) / w``, and each slot takes the released block that is due first. At
 every slot each source is then less than one block away from its target share.
 
-Weights are rounded to whole slots in a frame of ``frame`` slots, in which the
-schedule repeats. When a source runs out, the others keep their weights relative
-to each other, so that every document has a place. Without given weights, a
-source weighs its size to the power ``TEMPER``, which lifts small sources.
+Releases and deadlines are computed from the weights for each block, so nothing
+adds up over time. When a source runs out, the others go on from that slot with
+their weights relative to each other, so that every document has a place. Without
+given weights, a source weighs its size to the power ``TEMPER``, which lifts small
+sources.
 
 A missing source is a source of its own. Null and empty texts count as one
-character. Only one row per source reaches the driver.
+character. Only one row per source reaches the driver. One task deals the blocks,
+which are a millionth of the text, and passes them on as it goes.
 """
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,64 +29,35 @@ from mediaspend.session import stored
 
 TEMPER = 0.7
 BLOCK_CHARS = 1_000_000
-FRAME = 1024
 CELLS = 1024  # parts of a source whose lengths are summed separately
-
-
-def edf_slots(quotas: list[int]) -> list[list[int]]:
-    """The slots of each source in a frame of ``sum(quotas)`` slots, by
-    earliest deadline first among the released blocks."""
-    frame = sum(quotas)
-    slots: list[list[int]] = [[] for _ in quotas]
-    waiting = [(0, s) for s, q in enumerate(quotas) if q]  # (release, source)
-    ready: list[tuple[int, int]] = []  # (deadline, source)
-    heapq.heapify(waiting)
-    for t in range(frame):
-        while waiting and waiting[0][0] <= t:
-            s = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * frame // quotas[s]), s))
-        s = heapq.heappop(ready)[1]
-        slots[s].append(t)
-        if len(slots[s]) < quotas[s]:
-            heapq.heappush(waiting, (len(slots[s]) * frame // quotas[s], s))
-    return slots
-
-
-def _quotas(weights: list[float], frame: int) -> list[int]:
-    """Whole slots in proportion to ``weights``, at least one each."""
-    frame = max(frame, len(weights))
-    exact = [w / sum(weights) * (frame - len(weights)) for w in weights]
-    quotas = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: int(exact[i]) - exact[i])
-    for i in by_rest[: frame - sum(quotas)]:
-        quotas[i] += 1
-    return quotas
-
-
-def schedule(blocks: list[int], weights: list[float], frame: int = FRAME) -> list[list[dict]]:
-    """Where the blocks of each source go: runs of ``frames`` equal frames of
-    ``width`` slots from slot ``start``, each taking ``len(places)`` blocks from
-    block ``first`` on."""
-    runs: list[list[dict]] = [[] for _ in blocks]
-    left, start = list(blocks), 0
-    while active := [s for s, n in enumerate(left) if n]:
-        quotas = _quotas([weights[s] for s in active], frame)
-        frames = min(left[s] // q for s, q in zip(active, quotas))
-        if not frames:  # the last frame of a source that runs out
-            frames, quotas = 1, [min(left[s], q) for s, q in zip(active, quotas)]
-        for s, places in zip(active, edf_slots(quotas)):
-            first = blocks[s] - left[s]
-            runs[s].append({"first": first, "start": start, "width": sum(quotas), "places": places})
-            left[s] -= frames * len(places)
-        start += frames * sum(quotas)
-    return runs
+WEIGHT_STEPS = 1 << 40  # of the largest weight
+
+
+def deal(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """The source and the block for one slot after the other, earliest deadline
+    first among the released blocks, until all ``blocks`` of each source are dealt."""
+    share = [max(1, round(w / max(weights) * WEIGHT_STEPS)) for w in weights]
+    dealt = [0] * len(blocks)
+    while active := [s for s, n in enumerate(blocks) if dealt[s] < n]:
+        total, start, slot = sum(share[s] for s in active), list(dealt), 0
+        waiting = [(0, s) for s in active]  # (release, source)
+        ready: list[tuple[int, int]] = []  # (deadline, source)
+        s = active[0]
+        while not slot or dealt[s] < blocks[s]:
+            while waiting and waiting[0][0] <= slot:
+                s = heapq.heappop(waiting)[1]
+                heapq.heappush(ready, (-(-(dealt[s] - start[s] + 1) * total // share[s]), s))
+            s = heapq.heappop(ready)[1]
+            yield s, dealt[s]
+            dealt[s] += 1
+            slot += 1
+            heapq.heappush(waiting, ((dealt[s] - start[s]) * total // share[s], s))
 
 
 def mix(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     block_chars: int = BLOCK_CHARS,
-    frame: int = FRAME,
 ) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``source``, ``text``): ``doc_id``,
     ``source``, ``block`` of the source, ``slot`` of that block in the mixture,
@@ -113,22 +88,19 @@ def mix(
     shares = [float(r["size"] + 1) ** TEMPER if weights is None else weights[r["source"]] for r in sources]
     if any(w <= 0 for w in shares):
         raise ValueError("every source needs a weight above 0")
-    runs = schedule([r["n"] for r in sources], shares, frame)
-    table = spark.createDataFrame(
-        [(r["source"], run) for r, run in zip(sources, runs)],
-        "source string, runs array<struct<first: long, start: long, width: long, places: array<int>>>",
-    )
-    run = F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("block")), -1)
-    past = F.col("block") - F.col("run.first")
-    taken = F.size("run.places")
-    slot = F.col("run.start") + F.floor(past / taken) * F.col("run.width") + F.get("run.places", (past % taken).cast("int"))
-    # One row per source, whose runs hold two frames for each source that can run out.
-    return (
-        placed.alias("p")
-        .join(F.broadcast(table).alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "p.source", "block", "place", run.alias("run"))
-        .select("doc_id", "source", "block", slot.cast("long").alias("slot"), "place")
-    )
+    names, blocks = [r["source"] for r in sources], [r["n"] for r in sources]
+
+    def slots(_):
+        dealt, slot = deal(blocks, shares), 0
+        while some := list(islice(dealt, 100_000)):
+            number, block = zip(*some)
+            columns = [pa.array([names[s] for s in number], pa.string()), pa.array(block, pa.int64()), pa.array(range(slot, slot + len(some)), pa.int64())]
+            slot += len(some)
+            yield pa.RecordBatch.from_arrays(columns, ["source", "block", "slot"])
+
+    schedule = stored(spark.range(0, 1, 1, 1).mapInArrow(slots, "source string, block long, slot long"), "mixing/slots")
+    same = F.col("p.source").eqNullSafe(F.col("t.source")) & (F.col("p.block") == F.col("t.block"))
+    return placed.alias("p").join(schedule.alias("t"), same).select("doc_id", "p.source", "p.block", "slot", "place")
 
 
 def in_mixed_order(docs: DataFrame, slot: str | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:

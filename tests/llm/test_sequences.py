@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from functools import partial
+from itertools import islice
 
 import numpy as np
 
@@ -63,21 +64,30 @@ def test_first_sequences_hold_the_sources_in_their_weights(spark, corpus, monkey
     assert len(ids) <= 1.05 * len(packing.best_fit([(r["length"], [r]) for r in pieces]))
 
 
-def test_schedule_stays_within_one_block():
+def test_every_source_stays_within_one_block_of_its_weight():
     draw = random.Random(5)
+    mixtures = [([0.8, 0.15, 0.05], 100_000), ([1.0, 0.0001, 0.3], 100_000)]
+    mixtures += [([draw.random() ** 3 + 1e-4 for _ in range(draw.randint(1, 12))], 3_000) for _ in range(60)]
+    for weights, slots in mixtures:
+        dealt = np.array([s for s, _ in islice(mixing.deal([slots] * len(weights), weights), slots)])
+        for s, weight in enumerate(weights):
+            target = weight / sum(weights) * np.arange(1, slots + 1)
+            assert np.abs(np.cumsum(dealt == s) - target).max() < 1 + 1e-6
+
+
+def test_all_blocks_are_dealt_in_order_when_sources_run_out():
+    draw = random.Random(6)
     for _ in range(200):
-        quotas = [draw.randint(1, 40) for _ in range(draw.randint(1, 12))]
-        slots = mixing.edf_slots(quotas)
-        assert sorted(t for s in slots for t in s) == list(range(sum(quotas)))
-        for quota, taken in zip(quotas, slots):
-            for t in range(sum(quotas) + 1):
-                assert abs(sum(x < t for x in taken) - quota * t / sum(quotas)) < 1
+        blocks = [draw.choice([0, 1, 2, 30]) for _ in range(draw.randint(1, 6))]
+        dealt = list(mixing.deal(blocks, [draw.random() + 0.01 for _ in blocks]))
+        for s, n in enumerate(blocks):
+            assert [block for source, block in dealt if source == s] == list(range(n))
 
 
 def test_every_document_has_a_place_in_the_mixture(corpus):
     rows = [(i, "x" * (i % 90)) for i in range(600)] + [(700, None), (701, "y" * 5_000)]
     docs = corpus(rows, source=lambda i: None if i % 10 == 9 else "big" if i % 3 else "small")
-    found = mixing.mix(docs, {None: 1, "big": 1, "small": 2}, block_chars=300, frame=8).collect()
+    found = mixing.mix(docs, {None: 1, "big": 1, "small": 2}, block_chars=300).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(i for i, _ in rows)
     assert len({(r["source"], r["block"]) for r in found}) == len({r["slot"] for r in found})
     first = {r["slot"]: r["source"] for r in found if r["slot"] < 16}
