@@ -61,6 +61,25 @@ def _argument_faults(values: Column, parameters: Column) -> Column:
     return F.concat(F.array_compact(F.transform(parameters, check)), unknown)
 
 
+def _circles(edges: DataFrame) -> DataFrame:
+    """The calls that use themselves through others, without those that only wait
+    for them: calls that no other one waits for are taken away until none is left.
+    A call between two circles counts as part of them."""
+    left, n = edges, edges.count()
+    while True:
+        used = left.select("conv_id", F.col("used").alias("call_id")).distinct()
+        left, before = stored(left.join(used, ID, "left_semi").select(*ID, "used"), "tool_calls/circles"), n
+        n = left.count()
+        if n == before:
+            return left.select(*ID).distinct().withColumn("inside", F.lit(True))
+
+
+def _canonical(json: Column) -> Column:
+    """JSON text in which whole numbers have no decimals, however they were
+    written. Strings are matched first, so numbers inside them stay."""
+    return F.regexp_replace(json, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+)\.0(?![0-9E])', "$1$2")
+
+
 def _steps(calls: DataFrame) -> DataFrame:
     """``conv_id``, ``call_id``, ``step`` and ``fault`` of every call that uses
     another; ``step`` is 0 for calls that can go first in their turn."""
@@ -80,9 +99,12 @@ def _steps(calls: DataFrame) -> DataFrame:
         waiting = edges.select("conv_id", F.col("call_id").alias("used")).distinct()
         rest = stored(edges.join(waiting, ["conv_id", "used"], "left_semi").select(*ID, "used"), "tool_calls/waiting")
         step, before, n = step + 1, n, rest.count()
-        if n == before:
-            stuck = edges.select(*ID).distinct()
-            found = found.unionByName(stuck.select(*ID, F.lit(step).alias("step"), F.lit("uses_itself").alias("fault")))
+        if n == before:  # what is left waits for calls that wait for each other
+            circle = _circles(edges)
+            fault = F.when(F.col("inside"), F.lit("uses_itself"))
+            stuck = edges.select(*ID).distinct().join(circle, ID, "left")
+            after = F.when(F.col("inside"), F.lit(step)).otherwise(F.lit(step + 1))
+            found = found.unionByName(stuck.select(*ID, after.alias("step"), fault.alias("fault")))
             break
         ready = edges.select(*ID).distinct().join(rest.select(*ID).distinct(), ID, "left_anti")
         found = found.unionByName(ready.select(*ID, F.lit(step).alias("step"), F.lit(None).cast("string").alias("fault")))
@@ -99,7 +121,7 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
         F.min(F.struct("turn", "content")).alias("answer"), F.count("*").alias("n_answers")
     )
     ids = calls.groupBy(*ID).agg(F.count("*").alias("n_calls"), F.min(F.struct("turn", "tool")).alias("made"))
-    arguments = F.expr("try_parse_json(arguments)")
+    arguments = F.expr("coalesce(try_parse_json(arguments), CAST(arguments AS VARIANT))")  # broken JSON stays as text
     values = F.expr(
         "transform(map_entries(try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')), "
         "e -> named_struct('name', e.key, 'type', regexp_extract(schema_of_variant(e.value), '^[A-Z]+', 0)))"
@@ -129,7 +151,7 @@ def format_chat(messages: DataFrame, calls: DataFrame, results: DataFrame, tools
     made = linked.select(
         "conv_id", "turn", F.coalesce("step", F.lit(0)).alias("step"), F.lit(1).alias("part"), "call_id",
         faults.alias("faults"),
-        F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "tool")).alias("json"),
+        _canonical(F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "tool"))).alias("json"),
     )
     steps = linked.groupBy(*ID).agg(F.max("step").alias("step"))
     known = answers.join(ids.select(*ID, "made"), ID, "left").join(steps, ID, "left")

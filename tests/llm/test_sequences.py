@@ -136,3 +136,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert answers["q"]["faults"] == ["no_call"] and answers["c"]["step"] == 2
     empty = tool_calls.format_chat(messages.limit(0), calls.limit(0), results.limit(0), tools)
     assert empty.count() == 0
+
+
+def test_arguments_are_canonical_and_only_circles_use_themselves(spark):
+    # Made-up calls: a and b wait for each other, c waits for b, and d for c.
+    written = {"a": '{"n": 1e2}', "b": '{"n": 100.0, "s": "1.0 \\" 2.0"}', "c": '{"n": 100', "d": '{"n": -0.5}'}
+    uses = {"a": ["b"], "b": ["a"], "c": ["b"], "d": ["c"]}
+    calls = spark.createDataFrame(
+        [(1, 1, i, "t", text, uses[i]) for i, text in written.items()],
+        "conv_id long, turn int, call_id string, tool string, arguments string, uses array<string>",
+    )
+    messages = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    results = spark.createDataFrame([], "conv_id long, turn int, call_id string, content string")
+    tools = spark.createDataFrame([], "tool string, parameters array<struct<name: string, type: string, required: boolean>>")
+    found = {r["call_id"]: r for r in tool_calls.format_chat(messages, calls, results, tools).collect()}
+    assert {i for i, r in found.items() if "uses_itself" in r["faults"]} == {"a", "b"}
+    assert {i: r["json"].split(',"id"')[0] for i, r in found.items()} == {
+        "a": '{"arguments":{"n":100}', "b": '{"arguments":{"n":100,"s":"1.0 \\" 2.0"}', "c": '{"arguments":"{\\"n\\": 100"', "d": '{"arguments":{"n":-0.5}',
+    }
