@@ -52,36 +52,22 @@ def adserver_ingest(ad: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed ad-server rows into typed delivery rows and rejects.
 
     A row is usable when date, placement and impressions are all present.
-    Rejects keep every input column plus ``reject_reason``, naming each
-    missing column (comma separated).
+    Rejects keep the input's columns and name the ``missing`` ones.
     """
-    keyed = adserver_keyed(ad)
-    reason = F.concat_ws(
-        ",",
-        F.when(F.col("date").isNull(), F.lit("date")),
-        F.when(F.col("placement").isNull(), F.lit("placement")),
-        F.when(F.col("impressions").isNull(), F.lit("impressions")),
-    )
-    usable = F.col("date").isNotNull() & F.col("placement").isNotNull() & F.col("impressions").isNotNull()
-    good = keyed.where(usable).select(*ad.columns, "p_code", "package_code", *ORDINAL, *ISO)
-    rejects = ad.where(~usable).withColumn("reject_reason", reason)
-    return good, rejects
+    needed = ("date", "impressions", "placement")
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in needed]))
+    usable = " AND ".join(f"{c} IS NOT NULL" for c in needed)
+    good = adserver_keyed(ad.where(usable)).select(*ad.columns, "p_code", "package_code", *ORDINAL, *ISO)
+    return good, ad.where(f"NOT ({usable})").withColumn("missing", missing)
 
 
 def verification_ingest(ver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the verification feed into rows with a valid date and rejects.
-
-    Rejects keep the raw text in ``date_text`` and carry ``reject_reason``.
-    """
+    """Split the verification feed into rows with a valid date and rejects,
+    which are as they came, with the raw text in ``date``."""
     keyed = verification_keyed(ver)
-    cols = [c if c != "date" else "date" for c in ver.columns]
-    good = keyed.where(F.col("date").isNotNull()).select(*cols, "p_code", *ORDINAL, *ISO)
-    rejects = (
-        keyed.where(F.col("date").isNull())
-        .select(*[c for c in ver.columns if c != "date"], "date_text")
-        .withColumn("reject_reason", F.lit("invalid_date"))
-    )
-    return good, rejects
+    good = keyed.where(F.col("date").isNotNull()).select(*ver.columns, "p_code", *ORDINAL, *ISO)
+    raw = {"date": F.col("date_text").alias("date")}
+    return good, keyed.where(F.col("date").isNull()).select(*[raw.get(c, F.col(c)) for c in ver.columns])
 
 
 def align_feeds(

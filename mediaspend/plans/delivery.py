@@ -24,6 +24,8 @@ def adserver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adserver_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-server rows that the load turns away, with the names of the columns
+    that they lack (``missing``)."""
     _, rejects = split_adserver(Inputs(spark, data_dir).raw("adserver_daily"))
     return rejects
 
@@ -37,6 +39,7 @@ def verification_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verification_ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verification rows that the load turns away, as they came."""
     _, rejects = split_verification(Inputs(spark, data_dir).raw("verification_daily"))
     return rejects
 
