@@ -20,10 +20,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.llm.corpus import map_batches
+from mediaspend.operators.topk import top_k
 from mediaspend.session import ship_package
 
 UNKNOWN = "und"
@@ -121,14 +122,9 @@ def fit_rows(rows: list[tuple[str, np.ndarray]], landmarks: int = LANDMARKS, rid
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE, landmarks: int = LANDMARKS) -> LanguageModel:
     """Fit on rows of (``doc_id``, ``text``, ``lang``); rows without a language
     or a letter teach nothing."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang IS NOT NULL AND text RLIKE '[^\\\\x00-@]'")
-        .select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
-        .select("doc_id", "place")
-    )
+    usable = labelled.where("lang IS NOT NULL AND text RLIKE '[^\\\\x00-@]'").select("doc_id", "lang")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = top_k(usable, ["lang"], order, per_language, "doc_id", "place").select("doc_id", "place")
 
     def step(batches):
         for b in batches:
