@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from mediaspend.functions.dates import ordinal_week, ordinal_week_bounds, week_year
 from mediaspend.functions.numbers import ratio
 from mediaspend.functions.sums import strict_sum
+from mediaspend.operators.response import clicks_at, divide_budget, response_curves
 from mediaspend.plans.inputs import Inputs
+from mediaspend.session import ship_package, stored
 
 METRICS = ("impressions", "clicks", "cost")
 
@@ -98,3 +100,20 @@ def search_tactic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("tactic")).alias("tactics"),
     )
     return grouped.where(F.col("n_rows") >= 2).withColumn("conflicting", F.size("tactics") > 1)
+
+
+def search_budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each advertiser's weekly search budget divided between its campaigns so that the
+    expected clicks are highest.
+
+    Every campaign's weeks with known clicks and a cost give its response curve. The
+    budget is what the campaigns cost in a mean week.
+    """
+    ship_package(spark)
+    points = search_campaign_weekly(spark, data_dir).where("clicks IS NOT NULL AND cost >= 0")
+    curves = stored(response_curves(points, ["engine", "advertiser", "campaign"]), "search_budget/curves")
+    return divide_budget(curves, "advertiser").select(
+        "engine", "advertiser", "campaign", "mean_cost", "budget",
+        clicks_at(F.col("mean_cost"), F.col("pieces")).alias("current_clicks"),
+        clicks_at(F.col("budget"), F.col("pieces")).alias("expected_clicks"),
+    )
