@@ -10,6 +10,10 @@ Whole documents are searched, so a notice inside a long text is found.
 Some licences differ in a word or two. A passage must also name the version of
 the template and have the same of the words that tell such licences apart.
 
+Overlaps of all passages with a template are counted together: a word pair adds to a
+passage as long as the passage has no more of it than the template. The work grows
+with the text, also where many notices nearly match.
+
 Where passages overlap, the one that is most alike stays; among equals the
 longer template, then the earlier template. Null, empty and one-word texts have
 no licence.
@@ -28,8 +32,10 @@ from mediaspend.llm.corpus import map_batches, texts
 from mediaspend.llm.licence_texts import TEMPLATES
 
 LIKENESS = 0.85
+CELLS = 1 << 20  # passages compared at once
 
 _WORD = re.compile(r"[^\W_]+")
+_PLUS = re.compile(r"(gpl[ -]?v?[0-9](?:\.[0-9])?)\+")
 _VERSION = re.compile(r"(?:[al]?gpl)?v?([0-9]{1,2})")
 # Words that tell a licence from its neighbours, by what they say.
 _TELLING = {
@@ -40,11 +46,8 @@ _TELLING = {
 
 
 def words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
-
-
-def dice(a: Counter, b: Counter) -> float:
-    return 2 * (a & b).total() / max(1, a.total() + b.total())
+    """The words of a text; the plus of GPL-2.0+ reads "or later"."""
+    return _WORD.findall(_PLUS.sub(r"\1 or later ", (text or "").lower()))
 
 
 def versions(tokens: list[str]) -> set[str]:
@@ -68,6 +71,44 @@ def telling(tokens: list[str], start: int, end: int) -> set[str]:
     return said | ({"later"} if tokens[end : end + 1] == ["or"] and "later" in tokens[end : end + 6] else set())
 
 
+class Marks:
+    """Where a text has version numbers and telling words, counted from its start,
+    so that any passage is known at once."""
+
+    def __init__(self, tokens: list[str]):
+        self.tokens = tokens
+        numbers = [(i, m[1]) for i, m in enumerate(map(_VERSION.fullmatch, tokens)) if m]
+        self.numbers = {n: self._counts([i for i, m in numbers if m == n]) for n in {m for _, m in numbers}}
+        self.all_numbers = self._counts([i for i, _ in numbers])
+        said = [(i, next(iter(telling([t], 0, 1)))) for i, t in enumerate(tokens) if telling([t], 0, 1)]
+        self.said = {k: self._counts([i for i, s in said if s == k]) for k in set(_TELLING.values())}
+        self.later_follows = np.zeros(len(tokens) + 1, bool)
+        for i, token in enumerate(tokens):
+            if token in ("or", "0"):
+                self.later_follows[i] = "later" in telling(["", *tokens[i : i + 7]], 1, 1)
+
+    def _counts(self, places: list[int]) -> np.ndarray:
+        found = np.zeros(len(self.tokens) + 1, np.int64)
+        found[np.array(places, np.int64) + 1] = 1
+        return found.cumsum()
+
+    def may_agree(self, start: np.ndarray, end: np.ndarray, said: set[str], numbers: set[str]) -> np.ndarray:
+        """Which passages say the same as a template and have only its numbers. Their
+        versions may still differ in the order of the numbers."""
+        good = np.ones(len(start), bool)
+        for kind, counts in self.said.items():
+            has = counts[end] > counts[np.maximum(start - 1, 0)]
+            good &= (has | self.later_follows[end] if kind == "later" else has) == (kind in said)
+        if numbers:
+            parts = {part for number in numbers for part in number.split(".")}
+            none = np.zeros(len(self.tokens) + 1, np.int64)
+            inside = {n: (c := self.numbers.get(n, none))[end] - c[start] for n in parts | {"0"}}
+            good &= sum(inside.values()) == self.all_numbers[end] - self.all_numbers[start]
+            for part in parts:
+                good &= inside[part] > 0
+        return good
+
+
 @dataclass(frozen=True)
 class Match:
     licence: str
@@ -86,6 +127,7 @@ class Scanner:
         self.pair = np.zeros(n * n, np.int32)  # row in ``holds``; the first is for pairs in no template
         self.pair[[self.number[a] * n + self.number[b] for a, b in all_pairs]] = range(1, len(all_pairs) + 1)
         self.holds = np.array([[False] * len(templates), *([p in t for _, t in self.templates] for p in all_pairs)])
+        self.times = np.array([[0, *(t[p] for p in all_pairs)] for _, t in self.templates])
         self.least = np.array([likeness * t.total() / (2 - likeness) for _, t in self.templates])
         # Numbers that only count the clauses of a licence are no versions.
         self.marks = [
@@ -101,51 +143,65 @@ class Scanner:
         pair = self.pair[at[places] * len(self.number) + at[places + 1]]
         places, pair = places[pair > 0], pair[pair > 0]
         holds = self.holds[pair]
-        found = []
+        found, marks = [], None
         # A passage with m of a template's pairs has at least m pairs itself.
         for i in np.flatnonzero(holds.sum(0) >= self.least):
-            for match in self._passages(tokens, places[holds[:, i]], i):
-                found.append((-match.likeness, -self.templates[i][1].total(), i, match))
+            hits = places[holds[:, i]]
+            starts, ends, alike = self._alike(hits, pair[holds[:, i]], i)
+            if len(starts):
+                marks = marks or Marks(tokens)
+                for match in self._passages(marks, hits[starts], hits[ends] + 2, alike, i):
+                    found.append((-match.likeness, -self.templates[i][1].total(), i, match))
         taken: list[Match] = []
+        free = np.ones(len(tokens), bool)
         for *_, match in sorted(found, key=lambda f: f[:3]):
-            if all(match.end <= t.start or match.start >= t.end for t in taken):
+            if free[match.start : match.end].all():
+                free[match.start : match.end] = False
                 taken.append(match)
         return sorted(taken, key=lambda m: m.start)
 
-    def _agrees(self, tokens: list[str], start: int, end: int, template: int) -> bool:
-        """Whether a passage has the template's version and telling words."""
-        said, numbers, last = self.marks[template]
-        if said != telling(tokens, start, end):
-            return False
-        # A version at the end must be whole: 2.1 is not 2.0.
-        return not numbers or numbers == versions(tokens[start:end]) and (last != "0" or tokens[end - 1] == last)
-
-    def _passages(self, tokens: list[str], hits: np.ndarray, template: int) -> list[Match]:
-        """Passages like one template, between places of its word pairs."""
-        name, pairs = self.templates[template]
-        size = pairs.total()
+    def _alike(self, hits: np.ndarray, pair: np.ndarray, template: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and last hit of all passages like a template, and how alike they
+        are. ``hits`` are the places of its word pairs, ``pair`` says which pairs."""
+        size = self.templates[template][1].total()
         longest = int(size * (2 - self.likeness) / self.likeness)
-        shortest = self.likeness * size / (2 - self.likeness)
-        found, first = [], 0
-        while first < len(hits):
-            last = int(np.searchsorted(hits, hits[first] + longest))
-            inside = np.arange(1, last - first + 1)
-            length = hits[first:last] - hits[first] + 1
-            bound = 2 * np.minimum(inside, size) / (length + size)
-            best = None
-            if last - first >= shortest:
-                for end in np.flatnonzero(bound >= self.likeness):
-                    stop = int(hits[first + end]) + 2
-                    alike = dice(Counter(pairwise(tokens[hits[first] : stop])), pairs)
-                    if alike >= self.likeness and (best is None or alike > best.likeness) and self._agrees(
-                        tokens, int(hits[first]), stop, template
-                    ):
-                        best = Match(name, alike, int(hits[first]), stop)
-            if best:
-                found.append(best)
-                first = int(np.searchsorted(hits, best.end - 1))
-            else:
-                first += 1
+        # A hit counts in a passage that begins after the hit it is one too many with.
+        too_many = np.full(len(hits), -1)
+        order = np.argsort(pair, kind="stable")
+        times = self.times[template][pair[order]]
+        before = np.arange(len(hits)) - times
+        same = (before >= 0) & (pair[order[np.maximum(before, 0)]] == pair[order])
+        too_many[order[same]] = order[before[same]]
+        reach = np.searchsorted(hits, hits + longest) - np.arange(len(hits))
+        starts = np.flatnonzero(reach >= self.least[template])
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        rows = max(1, CELLS // longest)
+        for first in range(0, len(starts), rows):
+            start = starts[first : first + rows, None]
+            end = start + np.arange(longest)
+            inside = end < len(hits)
+            end = np.minimum(end, len(hits) - 1)
+            common = np.cumsum(inside & (too_many[end] < start), axis=1)
+            alike = 2 * common / (hits[end] - hits[start] + 1 + size)
+            i, j = np.nonzero(inside & (alike >= self.likeness))
+            found.append((start[i, 0], start[i, 0] + j, alike[i, j]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _passages(self, marks: Marks, starts: np.ndarray, ends: np.ndarray, alike: np.ndarray, template: int) -> list[Match]:
+        """From the start of the text, the passage most like the template among those
+        that begin first, then the next one behind it."""
+        name, _ = self.templates[template]
+        said, numbers, last = self.marks[template]
+        good = marks.may_agree(starts, ends, said, numbers)
+        starts, ends, alike = starts[good], ends[good], alike[good]
+        found, free = [], 0
+        for i in np.lexsort((ends, -alike, starts)):
+            start, end = int(starts[i]), int(ends[i])
+            # A version at the end must be whole: 2.1 is not 2.0.
+            whole = last != "0" or marks.tokens[end - 1] == last
+            if start >= free and (not numbers or whole and numbers == versions(marks.tokens[start:end])):
+                found.append(Match(name, float(alike[i]), start, end))
+                free = end - 1
         return found
 
 

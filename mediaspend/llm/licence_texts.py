@@ -150,3 +150,7 @@ for _version, _scope in (("1.0", "Generic"), ("2.0", "Generic"), ("2.5", "Generi
             (f"CC-{_short}-{_version}", f"Licensed under a Creative Commons {_name} {_version} License."),
             (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
         ]
+
+# Short notices that give the identifier itself.
+for _name in list(dict.fromkeys(name for name, _ in TEMPLATES)):
+    TEMPLATES += [(_name, f"SPDX-License-Identifier: {_name}"), (_name, f"Licensed under {_name}.")]

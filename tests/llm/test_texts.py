@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -192,3 +193,51 @@ def test_every_template_is_found_inside_text(corpus):
     assert scanner.find("the text of the license is under the table " * 50) == []
     rows = licence_scan.licences(corpus([(1, None), (2, ""), (3, "Released under the MIT License.")])).collect()
     assert {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in rows} == {1: [], 2: [], 3: ["MIT"]}
+
+
+def plain_licences(text, templates):
+    """Every passage compared in full with every template."""
+    scan, tokens, found = licence_scan, licence_scan.words(text), []
+    for i, (name, template) in enumerate(templates):
+        own = scan.words(template)
+        pairs, said, numbers = Counter(pairwise(own)), scan.telling(own, 0, len(own)), scan.versions(own)
+        free = 0
+        for start in range(len(tokens) - 1):
+            best = None
+            for end in range(start + 2, min(len(tokens), start + 2 * len(own)) + 1):
+                passage = Counter(pairwise(tokens[start:end]))
+                alike = 2 * (passage & pairs).total() / (passage.total() + pairs.total())
+                ends_known = tuple(tokens[start : start + 2]) in pairs and tuple(tokens[end - 2 : end]) in pairs
+                agrees = said == scan.telling(tokens, start, end) and (
+                    not numbers or numbers == scan.versions(tokens[start:end]) and (own[-1] != "0" or tokens[end - 1] == "0")
+                )
+                if start >= free and ends_known and alike >= scan.LIKENESS and agrees and (not best or alike > best[0]):
+                    best = (alike, end)
+            if best:
+                found.append((-best[0], -pairs.total(), i, start, best[1], name))
+                free = best[1] - 1
+    taken = []
+    for *_, start, end, name in sorted(found):
+        if all(end <= t[0] or start >= t[1] for t in taken):
+            taken.append((start, end, name))
+    return sorted(taken)
+
+
+def test_licences_match_a_plain_search():
+    draw, odd = random.Random(8), ["2.0", "version", "the", "or later", "3", "2.1", "lesser", "0", "license"]
+    short = [t for t in licence_scan.TEMPLATES if len(t[1]) < 120]
+    for _ in range(60):
+        templates, text = draw.sample(short, 8), []
+        for _ in range(draw.randint(1, 4)):
+            notice = draw.choice(templates)[1].split()
+            for _ in range(draw.randint(0, 2)):
+                notice[draw.randrange(len(notice))] = draw.choice(odd)
+            text += notice
+        found = licence_scan.Scanner(templates).find(" ".join(text))
+        assert [(m.start, m.end, m.licence) for m in found] == plain_licences(" ".join(text), templates), text
+
+
+def test_long_texts_of_near_matches_are_searched_whole():
+    near = "This work is licensed under the GNU General Public License, version 7. "
+    found = licence_scan.Scanner().find(near * 3000 + "SPDX-License-Identifier: Apache-2.0 " + near * 10 + "Licensed under GPL-2.0+")
+    assert [m.licence for m in found] == ["Apache-2.0", "GPL-2.0-or-later"]
