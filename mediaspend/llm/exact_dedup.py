@@ -13,6 +13,9 @@ number of rows that do.
   depth grows by one bit and only the overfull buckets are split again.
 * Entries whose keys collide stay in one bucket and are told apart by their
   place (``link``) in the key's chain.
+* A row finds its text through the index: the directory gives the bucket of its
+  key, and in that bucket the chain of the key is followed to the entry with the
+  same SHA-256. Whole texts are compared once, when the index is built.
 
 Every step is a DataFrame operation. Null texts count as empty; empty texts
 equal each other. An empty corpus gives an empty index and result.
@@ -34,8 +37,9 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _prefix(key: Column, depth: int) -> Column:
-    return F.lit(0).cast("long") if depth == 0 else F.shiftrightunsigned(key, KEY_BITS - depth)
+def _prefix(key: Column, depth: Column) -> Column:
+    """The first ``depth`` bits of a key."""
+    return F.when(depth == 0, F.lit(0).cast("long")).otherwise(F.call_function("shiftrightunsigned", key, KEY_BITS - depth))
 
 
 def build_index(
@@ -55,7 +59,7 @@ def build_index(
     depth = (pending.count() // bucket_size).bit_length()
     buckets = []
     while True:
-        placed = pending.select(F.lit(depth).alias("depth"), _prefix(F.col("key"), depth).alias("bucket"), "*")
+        placed = pending.select(F.lit(depth).alias("depth"), _prefix(F.col("key"), F.lit(depth)).alias("bucket"), "*")
         load = placed.groupBy("bucket").agg(
             ((F.count("*") > bucket_size) & (F.min("key") < F.max("key"))).alias("overfull")
         )
@@ -77,6 +81,29 @@ def build_index(
     )
 
 
+def directory(index: DataFrame) -> DataFrame:
+    """``slot_depth``, ``slot`` and ``buckets``: for each range of keys as wide as the widest bucket,
+    the (``depth``, ``bucket``) of the buckets in it. Hashed keys fill buckets evenly,
+    so a slot has few; keys that collide can split one at most ``KEY_BITS`` times."""
+    buckets = index.groupBy("depth", "bucket").agg(F.min("key").alias("first"))
+    widest = F.lit(index.agg(F.min("depth")).first()[0] or 0)
+    return buckets.groupBy(widest.alias("slot_depth"), _prefix(F.col("first"), widest).alias("slot")).agg(
+        F.collect_list(F.struct("depth", "bucket")).alias("buckets")
+    )
+
+
+def find(rows: DataFrame, index: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``rows`` (``doc_id``, ``key``, ``text_sha256``) with the ``keep_id`` and
+    ``group_size`` of their text's entry. ``buckets`` is the index's directory."""
+    depth = F.lit(buckets.agg(F.min("slot_depth")).first()[0] or 0)
+    slotted = rows.withColumn("slot", _prefix(F.col("key"), depth))
+    own = F.filter("buckets", lambda b: _prefix(F.col("key"), b["depth"]) == b["bucket"])
+    placed = slotted.join(buckets.select("slot", "buckets"), "slot").withColumn("own", F.get(own, F.lit(0)))
+    return placed.select(*rows.columns, "own.*").join(index, ["depth", "bucket", "key", "text_sha256"]).select(
+        *rows.columns, "keep_id", "group_size"
+    )
+
+
 def exact_groups(
     docs: DataFrame, bucket_size: int = BUCKET_SIZE, key_of: Callable[[Column], Column] = F.xxhash64
 ) -> DataFrame:
@@ -88,7 +115,7 @@ def exact_groups(
         .select("doc_id", normalised(F.col("text")).alias("text"))
         .select("doc_id", key_of(F.col("text")).alias("key"), F.sha2("text", 256).alias("text_sha256"))
     )
-    return rows.join(index, ["key", "text_sha256"]).select(
+    return find(rows, index, stored(directory(index), "exact_dedup/directory")).select(
         "doc_id",
         "keep_id",
         "group_size",

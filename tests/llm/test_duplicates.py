@@ -47,6 +47,17 @@ def test_buckets_split_until_they_fit(corpus):
     assert index.count() == 200
 
 
+def test_texts_are_found_through_the_directory(corpus):
+    docs = corpus([(i, f"t{i % 150}") for i in range(300)])
+    index = exact_dedup.build_index(docs, bucket_size=8)
+    rows = docs.select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
+    whole = exact_dedup.directory(index)
+    assert sorted((r["doc_id"], r["keep_id"]) for r in exact_dedup.find(rows, index, whole).collect()) == [(i, i % 150) for i in range(300)]
+    lost = index.groupBy("depth", "bucket").count().orderBy("bucket").first()
+    damaged = whole.withColumn("buckets", F.filter("buckets", lambda b: (b["bucket"] != lost["bucket"]) | (b["depth"] != lost["depth"])))
+    assert exact_dedup.find(rows, index, damaged).count() == 300 - 2 * lost["count"]
+
+
 def test_dropping_copies_keeps_one_full_row(corpus):
     docs = corpus(ODD)
     kept = exact_dedup.drop_exact_copies(docs)
