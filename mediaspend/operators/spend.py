@@ -269,7 +269,9 @@ def supplier_week_spend(lines: DataFrame, delivery: DataFrame, profile: Profile,
         F.lit(1).alias("_matched"),
     )
     combined = skeleton.select("advertiser", by, *WEEK, "_v", "_nulls", "_vals", "_matched").unionByName(deltas)
-    agg = combined.groupBy("advertiser", by, *WEEK).agg(
+    # A few small tasks lay the idle prices out over all weeks. Their rows are
+    # dealt out before they are summed up, so that no task holds all of them.
+    agg = combined.repartition("advertiser", by, *WEEK).groupBy("advertiser", by, *WEEK).agg(
         F.sum("_v").alias("_v"), F.sum("_nulls").alias("_nulls"), F.sum("_vals").alias("_vals"),
         F.max("_matched").alias("_matched"),
     )
