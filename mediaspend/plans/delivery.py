@@ -1,9 +1,10 @@
 """Delivery-side queries: typed ingest, weekly rollups, restatements, lateness."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaspend.functions.dates import iso_week_bounds, ordinal_week_bounds
+from mediaspend.functions.digests import digest
 from mediaspend.functions.numbers import ratio
 from mediaspend.operators.delivery import adserver_ingest as split_adserver
 from mediaspend.operators.delivery import align_feeds
@@ -170,6 +171,16 @@ def adserver_latest_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return current.dropDuplicates(cols)
 
 
+def latest_rows(ad: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of the ad-server rows that ``adserver_latest_restatement``
+    keeps of ``ad``. Nothing else is shuffled but digests of the rows."""
+    rows = ad.where(F.col("placement").isNotNull() & F.col("date").isNotNull()).select(
+        *columns, F.struct("landed_at", "file_id").alias("_file"),
+        digest(ad, "advertiser", "placement", "date").alias("_group"), digest(ad).alias("_row"))
+    latest = rows.withColumn("_latest", F.max("_file").over(Window.partitionBy("_group"))).where("_file = _latest")
+    return latest.drop("_file", "_latest").distinct().drop("_group", "_row")
+
+
 def exact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully repeated rows per delivery table and landed file.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions.codes import code_of
-from mediaspend.plans.delivery import adserver_latest_restatement
+from mediaspend.plans.delivery import latest_rows
 from mediaspend.plans.inputs import Inputs
 from mediaspend.session import stored
 from mediaspend.sources.reports import checked_rows, current_rows, footer_check, parse_report_rows
@@ -68,11 +68,11 @@ def report_day_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     loaded = stored(checked_rows(inp.raw("report_dated_exports")), "report_rows")
-    covered = loaded.where("status = 'ok' AND range_start <= range_end").select(
-        "advertiser", F.explode(F.sequence("range_start", "range_end")).alias("date")).distinct()
-    landed = adserver_latest_restatement(spark, data_dir).join(covered, ["advertiser", "date"], "left_semi")
+    covered = stored(loaded.where("status = 'ok' AND range_start <= range_end").select(
+        "advertiser", F.explode(F.sequence("range_start", "range_end")).alias("date")).distinct(), "report_days")
 
     key, counts = ["advertiser", "placement", "date"], ("impressions", "clicks")
+    landed = latest_rows(inp.raw("adserver_daily").join(covered, ["advertiser", "date"], "left_semi"), *key, *counts)
     sides = []
     for side, rows in (("report", current_rows(loaded)), ("table", landed)):
         other = "table" if side == "report" else "report"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mediaspend.operators import spend as sp
+from mediaspend.plans import delivery, reports
 from mediaspend.plans.inputs import Inputs
 
 
@@ -20,3 +21,16 @@ def test_idle_prices_are_dealt_out_before_they_are_summed_up(spark, odd_dir):
     plan = plan_of(sp.supplier_week_spend(*lines_and_delivery(spark, odd_dir), sp.ALL_METHODS))
     above = plan[:plan.index("Union")]
     assert above.count("HashAggregate") == 2 and above.rindex("HashAggregate") < above.index("Exchange")
+
+
+def test_reports_choose_their_days_before_the_latest_file_is_found(spark, odd_dir):
+    plan = plan_of(reports.report_day_reconcile(spark, odd_dir))
+    assert plan.rindex("LeftSemi") > plan.index("Window [")
+
+
+def test_latest_rows_are_those_of_the_restatement(spark, odd_dir):
+    columns = ["advertiser", "placement", "date", "impressions", "clicks"]
+    got = delivery.latest_rows(Inputs(spark, odd_dir).raw("adserver_daily"), *columns)
+    want = delivery.adserver_latest_restatement(spark, odd_dir).select(*columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert "package" not in "".join(line for line in plan_of(got).splitlines() if "Exchange" in line or "Window" in line)
