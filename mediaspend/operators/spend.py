@@ -30,6 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediaspend.functions.dates import week_index
 from mediaspend.functions.sums import money, to_money
 from mediaspend.operators.delivery import align_feeds
 from mediaspend.operators.pricing import KNOWN_METHODS, flat_by_touched_week, price, price_status, rule_set
@@ -191,27 +192,29 @@ def scoped_lines(lines: DataFrame, profile: Profile) -> DataFrame:
 def line_week_prices(lines: DataFrame, delivery: DataFrame, profile: Profile) -> DataFrame:
     """Dense grid: every scoped plan line in every delivery week of its
     advertiser, with its metrics, ``price``, ``status`` and ``matched``.
+
+    Lines meet their code's delivery as one map by week and are laid out over
+    the weeks last, so the grid itself is never shuffled.
     """
     scoped = scoped_lines(lines, profile)
-    weeks = delivery_weeks(delivery)
-    grid = scoped.join(weeks, "advertiser")
-    d = delivery.select(
-        F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code"),
-        F.col("week_year").alias("_d_wy"), F.col("week").alias("_d_w"),
-        "billable_impressions", "impressions", "video_completions", "in_adserver", F.lit(True).alias("matched"),
-    )
-    code_cond = grid["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else grid["code"] == d["_d_code"]
-    cond = (grid["advertiser"] == d["_d_adv"]) & code_cond & (grid["week_year"] == d["_d_wy"]) & (grid["week"] == d["_d_w"])
-    joined = grid.join(d, cond, "left")
-    matched = F.coalesce(F.col("matched"), F.lit(False))
+    weeks = delivery_weeks(delivery).groupBy("advertiser").agg(F.collect_list(F.struct(*WEEK)).alias("_weeks"))
+    totals = F.struct("billable_impressions", "impressions", "video_completions", "in_adserver")
+    d = delivery.groupBy(F.col("advertiser").alias("_d_adv"), F.col("code").alias("_d_code")).agg(
+        F.map_from_entries(F.collect_list(F.struct(week_index("week_year", "week"), totals))).alias("_by_week"))
+    dated = scoped.join(weeks, "advertiser")
+    code_cond = dated["code"].eqNullSafe(d["_d_code"]) if profile.null_codes else dated["code"] == d["_d_code"]
+    joined = dated.join(d, (dated["advertiser"] == d["_d_adv"]) & code_cond, "left")
+    grid = joined.select(*scoped.columns, "_by_week", F.inline("_weeks")).withColumn(
+        "_total", F.try_element_at("_by_week", week_index("week_year", "week")))
+    matched = F.col("_total").isNotNull()
     priced = (
-        joined.withColumns(metric_columns(profile, matched))
+        grid.select(*scoped.columns, *WEEK, "_total", "_total.*").withColumns(metric_columns(profile, matched))
         .withColumn("matched", matched)
         .withColumn("ad_row", F.coalesce(F.col("in_adserver"), F.lit(False)))
         .withColumn("price", price(profile.rules))
     )
     priced = priced.withColumn("status", price_status(profile.rules))
-    return priced.drop("_d_adv", "_d_code", "_d_wy", "_d_w", "billable_impressions", "video_completions", "in_adserver")
+    return priced.drop("_total", "billable_impressions", "video_completions", "in_adserver")
 
 
 def supplier_spend_from_grid(grid: DataFrame, profile: Profile) -> DataFrame:

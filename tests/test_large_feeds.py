@@ -28,6 +28,11 @@ def test_reports_choose_their_days_before_the_latest_file_is_found(spark, odd_di
     assert plan.rindex("LeftSemi") > plan.index("Window [")
 
 
+def test_the_grid_of_lines_and_weeks_is_never_shuffled(spark, odd_dir):
+    plan = plan_of(sp.line_week_prices(*lines_and_delivery(spark, odd_dir), sp.ALL_METHODS))
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_latest_rows_are_those_of_the_restatement(spark, odd_dir):
     columns = ["advertiser", "placement", "date", "impressions", "clicks"]
     got = delivery.latest_rows(Inputs(spark, odd_dir).raw("adserver_daily"), *columns)
