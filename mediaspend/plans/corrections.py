@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaspend.functions.codes import CODE_LENGTH, code_of
+from mediaspend.functions.digests import digest
 from mediaspend.operators import spend as sp
 from mediaspend.operators.delivery import adserver_keyed, verification_keyed
-from mediaspend.plans.delivery import adserver_latest_restatement
+from mediaspend.plans.delivery import latest_rows
 from mediaspend.plans.inputs import Inputs
 
 
@@ -22,10 +23,11 @@ def double_count_spend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     lines = inp.plan_for(sp.VIDEO.methods)
     landed = sp.weekly_delivery(inp.adserver, inp.verification, sp.VIDEO)
-    current = sp.weekly_delivery(
-        adserver_keyed(adserver_latest_restatement(spark, data_dir)),
-        verification_keyed(inp.raw("verification_daily").distinct()), sp.VIDEO,
-    )
+    ad, ver = inp.raw("adserver_daily"), inp.raw("verification_daily")
+    code, no_package = code_of("placement").alias("placement"), F.lit(None).cast("string")  # video spend goes by placement
+    served = latest_rows(ad, "advertiser", code, "date", "impressions", "video_completions").withColumn("package", no_package)
+    verified = ver.select("advertiser", code, "date", "billable_impressions", digest(ver).alias("_row")).distinct()
+    current = sp.weekly_delivery(adserver_keyed(served), verification_keyed(verified), sp.VIDEO)
     return sp.side_by_side({
         "as_landed": sp.supplier_week_spend(lines, landed, sp.VIDEO),
         "corrected": sp.supplier_week_spend(lines, current, sp.VIDEO, weeks=sp.delivery_weeks(landed)),
