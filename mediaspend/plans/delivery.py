@@ -184,19 +184,16 @@ def latest_rows(ad: DataFrame, *columns: str | Column) -> DataFrame:
 def exact_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully repeated rows per delivery table and landed file.
 
-    Rows are grouped on every column (nulls equal nulls); each group beyond
-    its first row is an extra copy. The search tables have no file id.
+    Rows are grouped on a digest of every column (nulls equal nulls); in each
+    group, all rows but one are extra copies. The search tables have no file id.
     """
     inp = Inputs(spark, data_dir)
     parts = []
     for name in ("adserver_daily", "verification_daily", "search_a_daily", "search_b_daily"):
         df = inp.raw(name)
-        cols = df.columns
-        copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        file_id = F.col("file_id") if "file_id" in cols else F.lit(None).cast("long")
-        parts.append(
-            copies.select(F.lit(name).alias("table_name"), file_id.alias("file_id"), "_n")
-        )
+        file_id = F.col("file_id") if "file_id" in df.columns else F.lit(None).cast("long")
+        copies = df.groupBy(file_id.alias("file_id"), digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(copies.select(F.lit(name).alias("table_name"), "file_id", "_n"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -1,7 +1,9 @@
 """Steps that have to stay small when the feeds are large."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mediaspend.functions.digests import digest
 from mediaspend.operators import spend as sp
 from mediaspend.plans import delivery, reports
 from mediaspend.plans.inputs import Inputs
@@ -39,3 +41,12 @@ def test_latest_rows_are_those_of_the_restatement(spark, odd_dir):
     want = delivery.adserver_latest_restatement(spark, odd_dir).select(*columns)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert "package" not in "".join(line for line in plan_of(got).splitlines() if "Exchange" in line or "Window" in line)
+
+
+def test_repeats_are_counted_without_moving_names(spark, odd_dir):
+    plan = plan_of(delivery.exact_duplicate_audit(spark, odd_dir))
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "placement" in line]
+    # Pairs of made-up rows that differ though their texts run together alike, and one pair that is equal.
+    rows = [("a", "bc", 0.0), ("ab", "c", 0.0), (None, "a", 0.0), ("", "a", 0.0), ("-", None, 0.0), (None, "-", 0.0), ("x", "y", 0.0), ("x", "y", -0.0)]
+    df = spark.createDataFrame(rows, "a string, b string, c double")
+    assert df.select(F.count_distinct(digest(df))).first()[0] == len(rows) - 1
